@@ -48,3 +48,64 @@ def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lake_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End-to-end refresh of a fresh lake root from the landed rows."""
     return refresh_lake(spark, bronze_source.landed_rows(spark, tables_dir), lake.lake_root(spark))
+
+
+def quality_gates(bronze: DataFrame) -> DataFrame:
+    """The pipeline's gates as a report (gate, violations, passed) instead of stopping.
+
+    Every count is a lazy one-row aggregate; the report is their union, so the
+    whole report is one Spark job with no driver-side loop over data.
+    """
+    from pyspark.sql import functions as F
+    from lakelayers.operators.checks import missing_columns
+
+    spark = bronze.sparkSession
+
+    def gate(name: str, violations) -> DataFrame:
+        return violations.select(F.lit(name).alias("gate"), F.col("v").cast("bigint").alias("violations"))
+
+    def constant(name: str, n: int) -> DataFrame:
+        return spark.range(1).select(F.lit(name).alias("gate"), F.lit(n).cast("bigint").alias("violations"))
+
+    parts = [constant("bronze_missing_columns", len(missing_columns(bronze, silver.SILVER_COLUMNS)))]
+    if missing_columns(bronze, silver.SILVER_COLUMNS):
+        parts += [constant("null_email_after_name_filter", 0), constant("silver_empty", 1),
+                  constant("silver_missing_columns", len(gold.GOLD_REQUIRED)),
+                  constant("gold_empty_tables", len(gold.GOLD_TABLES))]
+    else:
+        parts.append(gate("null_email_after_name_filter", bronze.agg(
+            F.count_distinct(F.when(F.col("name").isNotNull() & F.col("email").isNull(),
+                                    F.col("row_id"))).alias("v"))))
+        cleaned = silver.clean(bronze, on_null_email="drop")
+        parts.append(gate("silver_empty", cleaned.agg((F.count(F.lit(1)) == 0).cast("int").alias("v"))))
+        parts.append(constant("silver_missing_columns", len(missing_columns(cleaned, gold.GOLD_REQUIRED))))
+        tables = gold.build(cleaned)
+        empties = [tables[n].agg((F.count(F.lit(1)) == 0).cast("int").alias("v")) for n in gold.GOLD_TABLES]
+        total = empties[0]
+        for e in empties[1:]:
+            total = total.unionByName(e)
+        parts.append(gate("gold_empty_tables", total.agg(F.sum("v").alias("v"))))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("passed", F.col("violations") == 0)
+
+
+def publish_by_year(spark: SparkSession, stored: DataFrame, path: str) -> DataFrame:
+    """Write silver partitioned by signup year (overwrite); return rows per year folder."""
+    from pyspark.sql import functions as F
+    by_year = stored.withColumn("signup_year", F.year(F.to_date("signup_date", "yyyy-MM-dd")))
+    lake.write_parquet(by_year, path, partition_by=["signup_year"])
+    return (spark.read.parquet(path).groupBy("signup_year")
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.col("signup_year").cast("int"), "row_count"))
+
+
+def silver_quality_gates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_gates(bronze_source.with_replays(bronze_source.landed_rows(spark, tables_dir)))
+
+
+def silver_publish_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = lake.lake_root(spark)
+    return publish_by_year(spark, silver.silver_from_tables(spark, tables_dir),
+                           lake.table_path(root, "silver", "silver_users_by_year"))
