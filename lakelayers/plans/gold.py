@@ -156,7 +156,7 @@ def refresh(spark: SparkSession, silver: DataFrame, gold_root: str) -> DataFrame
             if counts[name] == 0:
                 raise ValueError(f"gold table {name} is empty")
         for name in GOLD_TABLES:
-            lake.write_csv(sorted_for_output(tables[name], GOLD_KEYS[name]), f"{gold_root}/{name}")
+            lake.write_csv(sorted_for_output(tables[name], GOLD_KEYS[name]), f"{gold_root}/{name}", report=True)
     finally:
         for df in held:
             df.unpersist()

@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 LAKE_ROOT_CONF = "spark.lakelayers.lake.root"
 
+# The text written for null in exact-text CSV; a value of exactly this text is reserved.
+NULL_MARKER = "\\N"
 # CSV options that keep text exactly: no trimming, empty stays empty, quotes
-# escaped by doubling, and every value quoted so no null word reads back as null.
+# escaped by doubling, every value quoted (so no null word reads back as
+# null), and null written as the marker so it differs from the empty string.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -24,9 +27,11 @@ CSV_WRITE_OPTIONS = {
     "escape": '"',
     "quoteAll": "true",
     "emptyValue": '""',
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "lineSep": "\n",
 }
+# Report CSV (gold tables): null is an empty field, text quoted only where needed.
+REPORT_CSV_OPTIONS = {**CSV_WRITE_OPTIONS, "quoteAll": "false", "nullValue": ""}
 CSV_READ_OPTIONS = {
     "header": "true",
     "inferSchema": "false",
@@ -36,7 +41,7 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "mode": "FAILFAST",
 }
 
@@ -84,19 +89,23 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
-    """Write a table as CSV with header, overwriting, keeping text exactly.
+def write_csv(df: DataFrame, path: str, max_records_per_file: int = 1_000_000, report: bool = False) -> None:
+    """Write a table as CSV with header, overwriting.
 
-    Values may hold line breaks, so readers need ``multiLine`` and cannot split
-    a file; ``max_records_per_file`` keeps each file a bounded unit of work.
+    By default text is kept exactly (see ``CSV_WRITE_OPTIONS``); ``report``
+    writes null as an empty field for spreadsheet-style readers. Values may
+    hold line breaks, so readers need ``multiLine`` and cannot split a file;
+    ``max_records_per_file`` keeps each file a bounded unit of work.
     """
-    (df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
+    options = REPORT_CSV_OPTIONS if report else CSV_WRITE_OPTIONS
+    (df.write.mode("overwrite").options(**options)
      .option("maxRecordsPerFile", max_records_per_file).csv(path))
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, report: bool = False) -> DataFrame:
     """Read CSV with header; every column arrives as text, never inferred."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    options = {**CSV_READ_OPTIONS, "nullValue": ""} if report else CSV_READ_OPTIONS
+    return spark.read.options(**options).csv(path)
 
 
 def local_path(uri: str) -> str:
