@@ -12,44 +12,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR_FIRST = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
-_YEAR_LAST = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z"
+# Three dash-separated numbers with a four-digit year first or last (year 0000 does not exist).
+_YEAR_FIRST = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+_YEAR_LAST = r"^[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}\z"
 # The raw D/M/YYYY shape (before any separator change).
 SLASH_DMY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
-def safe_date(y: Column, m: Column, d: Column) -> Column:
-    """The date y-m-d when it exists on the calendar, else null (never raises)."""
-    first = F.make_date(
-        F.when((y >= 1) & (m >= 1) & (m <= 12), y).otherwise(F.lit(2000)),
-        F.when((m >= 1) & (m <= 12), m).otherwise(F.lit(1)),
-        F.lit(1),
-    )
-    ok = (y >= 1) & (m >= 1) & (m <= 12) & (d >= 1) & (d <= F.dayofmonth(F.last_day(first)))
-    return F.when(ok, F.date_add(first, (d - 1).cast("int")))
-
-
-def _three_numbers(c: Column):
-    """'/' becomes '-'; the text and its three dash-separated parts as ints."""
-    s = F.replace(c, F.lit("/"), F.lit("-"))
-    parts = F.split(s, "-")
-    return s, [F.get(parts, i).try_cast("int") for i in range(3)]
+def _dashed(c: Column) -> Column:
+    return F.replace(c, F.lit("/"), F.lit("-"))
 
 
 def parse_mixed_date(c: Column, dayfirst: bool = False) -> Column:
-    """Parse date text as the first valid of y-M-d, M-d-y, d-M-y (or y-M-d, d-M-y)."""
-    s, (p1, p2, p3) = _three_numbers(c)
-    ymd = F.when(s.rlike(_YEAR_FIRST), safe_date(p1, p2, p3))
-    last = s.rlike(_YEAR_LAST)
-    mdy = F.when(last, safe_date(p3, p1, p2))
-    dmy = F.when(last, safe_date(p3, p2, p1))
-    return F.coalesce(ymd, dmy) if dayfirst else F.coalesce(ymd, mdy, dmy)
+    """Parse date text as the first valid of y-M-d, M-d-y, d-M-y (or y-M-d, d-M-y).
+
+    The shape is checked with a regular expression first; each field order is
+    then a strict calendar parse that returns null for impossible dates.
+    """
+    s = _dashed(c)
+    ymd = F.when(s.rlike(_YEAR_FIRST), F.try_to_date(s, "yyyy-M-d"))
+    orders = ["d-M-yyyy"] if dayfirst else ["M-d-yyyy", "d-M-yyyy"]
+    last = F.when(s.rlike(_YEAR_LAST), F.coalesce(*[F.try_to_date(s, f) for f in orders]))
+    return F.coalesce(ymd, last)
 
 
 def read_day_first(c: Column) -> Column:
     """Read raw D/M/YYYY text as day, month, year; null when not a calendar date."""
-    _, (p1, p2, p3) = _three_numbers(c)
-    return F.when(c.rlike(SLASH_DMY), safe_date(p3, p2, p1))
+    return F.when(c.rlike(SLASH_DMY), F.try_to_date(_dashed(c), "d-M-yyyy"))
 
 
 def iso_text(d: Column) -> Column:

@@ -14,14 +14,16 @@ _NUMBER = rf"(?U)^{WS}*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){W
 
 
 def coerce_number(c: Column) -> Column:
-    """Parse decimal text to a double; anything else (and infinity) is null."""
-    text = F.regexp_extract(c, _NUMBER, 1)
-    d = F.when(c.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    """Parse decimal text to a double; anything else is null.
+
+    ``regexp_extract`` yields the empty string when the text is not a number,
+    and the empty string casts to null.
+    """
+    return F.regexp_extract(c, _NUMBER, 1).try_cast("double")
 
 
 def coerce_whole(c: Column, default: int = -1) -> Column:
-    """Decimal text truncated toward zero to a bigint; not a number gives ``default``."""
+    """Decimal text truncated toward zero to a bigint; not a number (or infinite) gives ``default``."""
     return F.coalesce(coerce_number(c).try_cast("bigint"), F.lit(default).cast("bigint"))
 
 
@@ -34,14 +36,9 @@ def strict_integer(c: Column, what: str = "salary") -> Column:
     ).otherwise(v).cast("bigint")
 
 
-def clamp(c: Column, lo: int | None, hi: int | None) -> Column:
-    """Clamp to [lo, hi]; null stays null (unlike least/greatest)."""
-    out = c
-    if lo is not None:
-        out = F.when(out < lo, F.lit(lo)).otherwise(out)
-    if hi is not None:
-        out = F.when(out > hi, F.lit(hi)).otherwise(out)
-    return out
+def clamp(c: Column, lo: int, hi: int) -> Column:
+    """Clamp to [lo, hi]; null stays null (``least``/``greatest`` alone would turn null into a bound)."""
+    return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(lo)), F.lit(hi)))
 
 
 # Age groups of the reports: edges and labels.

@@ -24,10 +24,17 @@ SAMPLE_ROWS = 200_000     # target sample size for share estimates
 
 
 def distinct_emails_daily(landed: DataFrame) -> DataFrame:
-    """Per day of landing: estimated distinct raw emails and exact distinct row_ids."""
-    return (landed.groupBy(F.to_date("ingested_at").alias("day"))
-            .agg(F.approx_count_distinct("email", DISTINCT_RSD).alias("emails"),
-                 F.count_distinct("row_id").alias("rows")))
+    """Per day of landing: estimated distinct raw emails and exact distinct row_ids.
+
+    The sketch and the exact count are separate aggregates joined on the day:
+    in one aggregate, Spark's distinct rewrite would keep a sketch buffer per
+    (day, row_id) group instead of per day.
+    """
+    day = F.to_date("ingested_at").alias("day")
+    emails = landed.groupBy(day).agg(F.approx_count_distinct("email", DISTINCT_RSD).alias("emails"))
+    rows = (landed.select(day, "row_id").distinct()
+            .groupBy("day").agg(F.count(F.lit(1)).alias("rows")))
+    return emails.join(rows, "day").select("day", "emails", "rows")
 
 
 def approx_distinct_emails_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
