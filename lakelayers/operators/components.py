@@ -4,9 +4,13 @@ Records and keys form a bipartite graph given as ``(node, key)`` edges; a key
 shared by many records is one star, never all pairs of its records. Labels
 start as the node's own id and each round moves every key's smallest label to
 all its nodes, so labels only fall and converge to the smallest node id of the
-component. Each round is two aggregations and two equi-joins; the labels are
-checkpointed to the shared checkpoint directory every round, so lineage stays
-short and a lost executor recomputes one round at most.
+component. Each round is two aggregations and two equi-joins (hot keys are
+pre-aggregated map-side; the joins rely on adaptive skew handling).
+
+Every round's labels are written as a Parquet table in a folder this run owns
+under the shared checkpoint directory and read back: lineage stays one round
+long, a lost executor recomputes one round at most, and each round costs one
+write job plus a convergence check on the written table.
 """
 
 from __future__ import annotations
@@ -14,27 +18,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelayers.sources.lake import shared_dir
+from lakelayers.sources import lake
 
 
 def _checksum(labels: DataFrame) -> int:
     return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0] or 0
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``nodes(node)``, ``edges(node, key)`` to ``(node, label)``: the smallest node of its component."""
-    shared_dir(nodes.sparkSession)  # make sure a checkpoint directory exists
-    edges = edges.where(F.col("key").isNotNull()).select("node", "key").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    spark = nodes.sparkSession
+    work = lake.new_run_dir(spark, "components")
+    edges = _stored(edges.where(F.col("key").isNotNull()).select("node", "key").distinct(), f"{work}/edges")
+    labels = _stored(nodes.select("node").distinct().withColumn("label", F.col("node")), f"{work}/round-0")
     before = _checksum(labels)
-    for _ in range(max_rounds):
+    for r in range(1, max_rounds + 1):
         key_min = (edges.join(labels, "node")
                    .groupBy("key").agg(F.min("label").alias("kmin")))
         offered = (edges.join(key_min, "key")
                    .groupBy("node").agg(F.min("kmin").alias("offer")))
-        labels = (labels.join(offered, "node", "left")
-                  .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))
-                  .checkpoint())
+        labels = _stored(labels.join(offered, "node", "left")
+                         .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")),
+                         f"{work}/round-{r}")
+        lake.remove_own(spark, f"{work}/round-{r - 1}")
         after = _checksum(labels)
         if after == before:
             return labels

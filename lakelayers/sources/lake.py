@@ -120,3 +120,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
 
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run made itself (an intermediate table), through Hadoop's filesystem API."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).delete(p, True)
