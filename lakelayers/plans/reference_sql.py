@@ -26,7 +26,11 @@ def _nullify(c: str) -> str:
     return f"CASE WHEN {c} = '' OR {c} IN ({NULL_WORDS}) THEN NULL ELSE {c} END AS {c}"
 
 
-COMMON = f"""WITH bronze AS (
+MONTH_FIRST = ("coalesce(CAST(try_strptime(replace(signup_date, '/', '-'), '%m-%d-%Y') AS DATE), "
+               "CAST(try_strptime(replace(signup_date, '/', '-'), '%d-%m-%Y') AS DATE))")
+DAY_FIRST = "CAST(try_strptime(replace(signup_date, '/', '-'), '%d-%m-%Y') AS DATE)"
+
+COMMON_TEMPLATE = f"""WITH bronze AS (
   SELECT DISTINCT row_id, file_id, ingested_at, exported_at,
     {', '.join(_nullify(c) for c in DATA)}
   FROM user_records
@@ -56,8 +60,7 @@ firsts AS (
       WHEN regexp_full_match(replace(signup_date, '/', '-'), '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
         THEN CAST(try_strptime(replace(signup_date, '/', '-'), '%Y-%m-%d') AS DATE)
       WHEN regexp_full_match(replace(signup_date, '/', '-'), '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}')
-        THEN coalesce(CAST(try_strptime(replace(signup_date, '/', '-'), '%m-%d-%Y') AS DATE),
-                      CAST(try_strptime(replace(signup_date, '/', '-'), '%d-%m-%Y') AS DATE))
+        THEN {{year_last}}
     END AS d,
     coalesce(nullif(upper(left(regexp_replace(status, '^{WS}+|{WS}+$', '', 'g'), 1))
                     || lower(substr(regexp_replace(status, '^{WS}+|{WS}+$', '', 'g'), 2)), ''),
@@ -84,7 +87,35 @@ active AS (
          WHEN age > 75 AND age <= 110 THEN '75+' END AS age_group
   FROM silver WHERE status = 'Active'
 )"""
+COMMON = COMMON_TEMPLATE.replace("{year_last}", MONTH_FIRST)
+COMMON_DAYFIRST = COMMON_TEMPLATE.replace("{year_last}", DAY_FIRST)
+
+# Run-log entries: header lines start an entry, other lines continue it.
+ENTRIES = r"""WITH marked AS (
+  SELECT line_id, run_id, line,
+    regexp_full_match(line, '(?s)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} - .*? - .*? - .*') AS header
+  FROM run_log
+),
+parts AS (
+  SELECT line_id, run_id, header,
+    CASE WHEN header THEN TRY_CAST(replace(substr(line, 1, 23), ',', '.') AS TIMESTAMP) END AS logged_at,
+    CASE WHEN header THEN regexp_extract(line, '(?s)^.{23} - (.*?) - (.*?) - (.*)$', 1) END AS logger,
+    CASE WHEN header THEN regexp_extract(line, '(?s)^.{23} - (.*?) - (.*?) - (.*)$', 2) END AS level,
+    CASE WHEN header THEN regexp_extract(line, '(?s)^.{23} - (.*?) - (.*?) - (.*)$', 3) ELSE line END AS text,
+    coalesce(max(CASE WHEN header THEN line_id END) OVER (PARTITION BY run_id ORDER BY line_id
+                                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             min(line_id) OVER (PARTITION BY run_id)) AS entry
+  FROM marked
+),
+entries AS (
+  SELECT entry AS line_id, run_id, max(logged_at) AS logged_at, max(logger) AS logger, max(level) AS level,
+         string_agg(text, chr(10) ORDER BY line_id) AS message
+  FROM parts GROUP BY run_id, entry
+)"""
 
 
 def all_queries() -> dict[str, str]:
-    return {p.stem: p.read_text().replace("{common}", COMMON) for p in sorted(SQL_DIR.glob("*.sql"))}
+    def expand(text: str) -> str:
+        return (text.replace("{common_dayfirst}", COMMON_DAYFIRST).replace("{common}", COMMON)
+                .replace("{entries}", ENTRIES))
+    return {p.stem: expand(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql"))}

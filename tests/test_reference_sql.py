@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duck
 from lakelayers.plans import (
-    columns, files, gold, incremental, profiles, reference_sql, reports, silver, synthetic,
+    columns, files, gold, incremental, logs, profiles, reference_sql, refresh, reports, silver, synthetic,
 )
 from lakelayers.sources import bronze as bronze_source
 from lakelayers.streaming import landing, upsert, windows
@@ -15,6 +15,20 @@ JOBS = {
     "bronze_ingest": bronze_source.bronze_ingest,
     "silver_clean": silver.silver_clean,
     "silver_clean_drop_null_email": silver.silver_clean_drop_null_email,
+    "silver_clean_dayfirst": silver.silver_clean_dayfirst,
+    "silver_publish_partitioned": refresh.silver_publish_partitioned,
+    "gold_refresh": refresh.gold_refresh,
+    "lake_refresh": refresh.lake_refresh,
+    "address_clean": columns.address_clean,
+    "signup_date_parse": columns.signup_date_parse,
+    "ambiguous_date_impact": reports.ambiguous_date_impact,
+    "bronze_csv_roundtrip": synthetic.bronze_csv_roundtrip,
+    "log_entries_parse": logs.log_entries_parse,
+    "run_outcomes": logs.run_outcomes,
+    "error_summary": logs.error_summary,
+    "run_resume_point": logs.run_resume_point,
+    "stage_timings": logs.stage_timings,
+    "generation_throughput": logs.generation_throughput,
     "silver_rejects": silver.silver_rejects,
     "silver_incremental_merge": incremental.silver_incremental_merge,
     "gold_active_users": gold.gold_active_users,
