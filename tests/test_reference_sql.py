@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duck
 from lakelayers.plans import (
-    columns, files, gold, incremental, logs, profiles, reference_sql, refresh, reports, silver, synthetic,
+    columns, files, gold, identity, incremental, logs, profiles, reference_sql, refresh, reports, silver, synthetic,
 )
 from lakelayers.sources import bronze as bronze_source
 from lakelayers.streaming import landing, upsert, windows
@@ -29,6 +29,11 @@ JOBS = {
     "run_resume_point": logs.run_resume_point,
     "stage_timings": logs.stage_timings,
     "generation_throughput": logs.generation_throughput,
+    "identity_clusters": identity.identity_clusters,
+    "identity_resolved_users": identity.identity_resolved_users,
+    "status_normalize": columns.status_normalize,
+    "bronze_column_profile": profiles.bronze_column_profile,
+    "silver_quality_gates": refresh.silver_quality_gates,
     "silver_rejects": silver.silver_rejects,
     "silver_incremental_merge": incremental.silver_incremental_merge,
     "gold_active_users": gold.gold_active_users,
