@@ -4,7 +4,11 @@ Candidate pairs come from sorted-neighbourhood blocking: rows are grouped by
 the sound of the last name and the first name's initial, ordered by the
 normalised name inside the group, and each row is paired with the next
 ``NEIGHBOURS`` rows. That yields at most ``NEIGHBOURS`` pairs per row, never
-all pairs of a group. A pair is labelled a match when both rows fall in the
+all pairs of a group. A block larger than ``BLOCK_ROWS`` is split into
+sub-blocks by a hash of the normalised name (equal names stay together), so
+no window partition exceeds that size. The table of block sizes has at most
+one row per (soundex code, initial), a bound fixed by construction, and is
+broadcast. A pair is labelled a match when both rows fall in the
 same identity cluster (shared email or phone). Features compare what differs
 between spellings of one person: name, email local part, phone digits,
 address, age and signup date. A logistic regression (Spark ML) is fit on a
@@ -17,12 +21,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakelayers.functions.contact import digits_only
+from lakelayers.functions.numbers import coerce_whole
 from lakelayers.functions.text import strip
 from lakelayers.operators.sampling import uniform
 from lakelayers.plans.identity import clusters
 
 NEIGHBOURS = 3
 TEST_SHARE = 0.2
+BLOCK_ROWS = 50_000  # rows per sorted neighbourhood; larger blocks are split by a hash of the name
 FEATURES = ("name_sim", "same_sound", "email_local_sim", "phone_last4", "address_sim",
             "age_gap", "same_signup")
 
@@ -39,12 +45,16 @@ def candidate_pairs(bronze: DataFrame) -> DataFrame:
         F.lower(F.substring_index(strip(F.col("email")), "@", 1)).alias("local"),
         F.substring(digits_only(F.col("phone")), -4, 4).alias("last4"),
         F.lower(F.coalesce(F.col("address"), F.lit(""))).alias("addr"),
-        F.col("age"), F.col("signup_date"),
+        coerce_whole(F.col("age")).alias("age"), F.col("signup_date"),
         F.concat(F.soundex(F.substring_index(name, " ", -1)), F.substring(name, 1, 1)).alias("block"))
-    w = Window.partitionBy("block").orderBy("n", "row_id")
+    sizes = prepared.groupBy("block").agg(F.count(F.lit(1)).alias("_size"))
+    parts = F.ceil(F.col("_size") / F.lit(BLOCK_ROWS)).cast("int")
+    prepared = (prepared.join(F.broadcast(sizes), "block")
+                .withColumn("sub", F.pmod(F.xxhash64("n"), parts)).drop("_size"))
+    w = Window.partitionBy("block", "sub").orderBy("n", "row_id")
     cols = ["row_id", "n", "local", "last4", "addr", "age", "signup_date"]
     shifted = prepared.select(
-        "block", *cols,
+        "block", "sub", *cols,
         F.array(*[F.struct(*[F.lead(c, k).over(w).alias(c) for c in cols]) for k in range(1, NEIGHBOURS + 1)])
         .alias("_next"))
     b = F.col("_b")
@@ -56,8 +66,8 @@ def candidate_pairs(bronze: DataFrame) -> DataFrame:
                     _similarity(F.col("local"), b["local"]).alias("email_local_sim"),
                     F.coalesce((F.col("last4") == b["last4"]).cast("double"), F.lit(0.0)).alias("phone_last4"),
                     _similarity(F.col("addr"), b["addr"]).alias("address_sim"),
-                    F.coalesce(F.abs(F.col("age").try_cast("double") - b["age"].try_cast("double")),
-                               F.lit(99.0)).alias("age_gap"),
+                    F.when((F.col("age") >= 0) & (b["age"] >= 0),
+                           F.abs(F.col("age") - b["age"]).cast("double")).otherwise(F.lit(99.0)).alias("age_gap"),
                     F.coalesce((F.col("signup_date") == b["signup_date"]).cast("double"), F.lit(0.0))
                     .alias("same_signup")))
 

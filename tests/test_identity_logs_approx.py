@@ -119,3 +119,36 @@ def test_approximate_reports_are_within_bounds(spark, tables_dir):
     for r in bronze.groupBy("status").count().collect():
         if r["count"] / n >= 0.01:
             assert abs(shares[r["status"]] - r["count"] / n) <= 0.005
+
+
+def test_matcher_beats_the_majority_answer_on_held_out_pairs(spark, tables_dir):
+    from lakelayers.plans import matching
+    report = {r["metric"]: r["value"] for r in
+              matching.match_model_report(spark, bronze_source.bronze_ingest(spark, tables_dir)).collect()}
+    majority = max(report["test_match_rate"], 1 - report["test_match_rate"])
+    assert report["test_pairs"] > 1000
+    assert report["test_accuracy"] > majority
+    assert report["test_precision"] > 0.9 and report["test_recall"] > 0.5
+
+
+def test_small_blocks_bound_the_neighbourhoods(spark, small_dir, monkeypatch):
+    from lakelayers.plans import matching
+    monkeypatch.setattr(matching, "BLOCK_ROWS", 3)
+    pairs = matching.candidate_pairs(bronze_source.bronze_ingest(spark, small_dir))
+    per_row = pairs.groupBy("left_id").count().agg(F.max("count")).first()[0]
+    assert per_row <= matching.NEIGHBOURS
+
+
+def test_forecast_is_the_least_squares_line(spark):
+    import numpy as np
+    from lakelayers.plans import forecast
+    # made-up signup dates: 2020 and 2021 complete, 2022 with three months only
+    dates = ([f"2020-{m:02d}-01" for m in range(1, 13)] * 2 + [f"2021-{m:02d}-01" for m in range(1, 13)] * 3
+             + ["2022-01-01", "2022-02-01", "2022-03-01"] * 2)
+    silver = spark.createDataFrame([(d,) for d in dates], "signup_date string")
+    rows = {r["year"]: r for r in forecast.forecast_next_year(silver).collect()}
+    years = np.array([2020, 2021, 2022])
+    annual = np.array([24, 36, 6 * 12 / 3])
+    slope, icpt = np.polyfit(years, annual, 1)
+    assert rows[2022]["months_observed"] == 3 and rows[2022]["annualized_users"] == 24
+    assert rows[2023]["is_forecast"] and abs(rows[2023]["trend_users"] - (icpt + slope * 2023)) < 1e-6
