@@ -42,11 +42,6 @@ def is_blank(c: Column) -> Column:
     return c.rlike(rf"(?U)^{WS}*\z")
 
 
-def blank_to_default(c: Column, default: str = "Unknown") -> Column:
-    """Blank text becomes ``default``; null stays null."""
-    return F.when(is_blank(c), F.lit(default)).otherwise(c)
-
-
 def capitalize(c: Column) -> Column:
     """Upper-case the first character and lower-case the rest (not title case)."""
     return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 30)))
@@ -57,10 +52,6 @@ def fill_missing(c: Column, default: str = "Unknown") -> Column:
     return F.coalesce(F.nullif(c, F.lit("")), F.lit(default))
 
 
-def clean_name(c: Column) -> Column:
-    return strip(c)
-
-
 def clean_address(c: Column) -> Column:
     """Blank becomes Unknown; otherwise white-space runs collapse and ends are stripped."""
     return F.when(is_blank(c), F.lit("Unknown")).otherwise(strip(collapse_whitespace(c)))
@@ -69,8 +60,3 @@ def clean_address(c: Column) -> Column:
 def clean_status(c: Column) -> Column:
     """Strip, capitalise the first character only, null or empty becomes Unknown."""
     return fill_missing(capitalize(strip(c)))
-
-
-def code_point_length(c: Column) -> Column:
-    """Length in Unicode code points (Spark's ``char_length`` counts code points)."""
-    return F.char_length(c)

@@ -31,12 +31,3 @@ def fail_on_null(c: str, message: str):
     Evaluated inside the plan, so the check costs no extra pass over the data.
     """
     return F.when(F.col(c).isNull(), F.raise_error(F.lit(message))).otherwise(F.col(c))
-
-
-def count_nulls(df: DataFrame, c: str) -> int:
-    return df.agg(F.count_if(F.col(c).isNull())).first()[0]
-
-
-def require_non_empty(df: DataFrame, what: str) -> None:
-    if df.isEmpty():
-        raise ValueError(f"{what} is empty")

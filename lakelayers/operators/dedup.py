@@ -20,15 +20,3 @@ def keep_first(df: DataFrame, keys: Sequence[str] | str, order: Sequence[Column
     keys = [keys] if isinstance(keys, str) else list(keys)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
-
-
-def first_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    """Per key: the smallest ``order_col`` and the count of distinct ``order_col`` values.
-
-    A plain two-phase hash aggregate: partial counts are combined map-side, so
-    hot keys do not concentrate rows in one task.
-    """
-    return df.groupBy(key).agg(
-        F.min(order_col).alias(order_col),
-        F.count_distinct(order_col).alias("rows"),
-    )

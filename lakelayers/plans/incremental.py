@@ -19,6 +19,8 @@ threshold and shuffles both sides otherwise.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,6 +133,12 @@ def merge_by_file(spark: SparkSession, landed: DataFrame, root: str, cutoff: str
     return store.silver()
 
 
+def store_name(tables_dir: str) -> str:
+    """The store folder for one input: a rerun on the same input resumes it, another input gets its own."""
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"incremental-{key}"
+
+
 def silver_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = lake.table_path(lake.lake_root(spark), "silver", "incremental")
+    root = lake.table_path(lake.lake_root(spark), "silver", store_name(tables_dir))
     return merge_by_file(spark, bronze_source.landed_rows(spark, tables_dir), root)

@@ -108,11 +108,6 @@ def read_csv_text(spark: SparkSession, path: str, report: bool = False) -> DataF
     return spark.read.options(**options).csv(path)
 
 
-def local_path(uri: str) -> str:
-    """Filesystem path for a ``file:`` URI (tests only)."""
-    return uri[len("file:"):] if uri.startswith("file:") else uri
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's filesystem API (any scheme)."""
     jvm = spark.sparkContext._jvm

@@ -36,7 +36,11 @@ class SilverStream:
          .partitionBy("batch").parquet(f"{self.root}/{name}"))
 
     def __call__(self, batch_df: DataFrame, epoch: int) -> None:
-        self.store.merge(epoch, batch_df)
+        batch_df = batch_df.persist()
+        try:
+            self.store.merge(epoch, batch_df)
+        finally:
+            batch_df.unpersist()
         admitted = self.store.silver_batch(epoch)
         self._write(admitted.groupBy("status").agg(
             F.count(F.lit(1)).alias("users"), F.sum("age").alias("age_sum"),
