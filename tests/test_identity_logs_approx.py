@@ -152,3 +152,27 @@ def test_forecast_is_the_least_squares_line(spark):
     slope, icpt = np.polyfit(years, annual, 1)
     assert rows[2022]["months_observed"] == 3 and rows[2022]["annualized_users"] == 24
     assert rows[2023]["is_forecast"] and abs(rows[2023]["trend_users"] - (icpt + slope * 2023)) < 1e-6
+
+
+def test_approximate_median_and_heavy_domains_meet_their_bounds(spark, tables_dir):
+    from lakelayers.plans import gold
+    from lakelayers.functions.contact import email_domain
+    s = silver.silver_from_tables(spark, tables_dir)
+    active = gold.active_users(s)
+    salaries = {}
+    for r in active.where(F.col("salary").isNotNull()).select("signup_year", "signup_month", "salary").collect():
+        salaries.setdefault((r[0], r[1]), []).append(r[2])
+    for r in approx.median_salary_monthly(active).collect():
+        values = sorted(salaries.get((r["signup_year"], r["signup_month"]), []))
+        if not values:
+            assert r["median_salary"] is None
+            continue
+        n, v = len(values), r["median_salary"]
+        assert v in values
+        lo, hi = sum(1 for x in values if x < v), sum(1 for x in values if x <= v)
+        assert lo - 0.01 * n - 1 <= n / 2 <= hi + 0.01 * n + 1
+    n = s.count()
+    exact = {r[0]: r[1] for r in s.groupBy(email_domain(F.col("email"))).count().collect()}
+    got = {r["domain"]: r["users"] for r in approx.heavy_domains(s).collect()}
+    assert all(d in got for d, c in exact.items() if c >= 0.01 * n)
+    assert all(exact[d] >= 0.005 * n and abs(u - exact[d]) <= 0.005 * n for d, u in got.items())
