@@ -3,7 +3,7 @@
 Signup dates arrive as ISO ``yyyy-MM-dd``, unpadded ``D/M/YYYY``, ``yyyy/MM/dd``
 and junk. After '/' becomes '-', the text must be three dash-separated numbers;
 it is read as the first valid calendar date among a list of field orders. The
-default order is month-first, as the source system read them; ``dayfirst``
+default order is month-first (so 5/3/2021 is 3 May); ``dayfirst``
 drops the month-first reading.
 """
 
