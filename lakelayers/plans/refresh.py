@@ -50,11 +50,13 @@ def lake_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_lake(spark, bronze_source.landed_rows(spark, tables_dir), lake.lake_root(spark))
 
 
-def quality_gates(bronze: DataFrame) -> DataFrame:
+def quality_gates(bronze: DataFrame, work_dir: str | None = None) -> DataFrame:
     """The pipeline's gates as a report (gate, violations, passed) instead of stopping.
 
-    Every count is a lazy one-row aggregate; the report is their union, so the
-    whole report is one Spark job with no driver-side loop over data.
+    Silver is cleaned once and, when ``work_dir`` is given, stored there and
+    read back, so the gold checks do not each repeat the cleaning shuffle.
+    Every count is a one-row aggregate and the report is their union: one
+    Spark job, no driver-side loop over data.
     """
     from pyspark.sql import functions as F
     from lakelayers.operators.checks import missing_columns
@@ -77,6 +79,8 @@ def quality_gates(bronze: DataFrame) -> DataFrame:
             F.count_distinct(F.when(F.col("name").isNotNull() & F.col("email").isNull(),
                                     F.col("row_id"))).alias("v"))))
         cleaned = silver.clean(bronze, on_null_email="drop")
+        if work_dir:
+            cleaned = silver.publish(spark, cleaned, work_dir)
         parts.append(gate("silver_empty", cleaned.agg((F.count(F.lit(1)) == 0).cast("int").alias("v"))))
         parts.append(constant("silver_missing_columns", len(missing_columns(cleaned, gold.GOLD_REQUIRED))))
         tables = gold.build(cleaned)
@@ -102,7 +106,8 @@ def publish_by_year(spark: SparkSession, stored: DataFrame, path: str) -> DataFr
 
 
 def silver_quality_gates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality_gates(bronze_source.with_replays(bronze_source.landed_rows(spark, tables_dir)))
+    return quality_gates(bronze_source.with_replays(bronze_source.landed_rows(spark, tables_dir)),
+                         lake.new_run_dir(spark, "gates-silver"))
 
 
 def silver_publish_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -200,7 +200,7 @@ def bronze_generate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample(bronze: DataFrame, k: int = 1000, seed: int = 7) -> DataFrame:
     """Exactly ``min(k, n)`` distinct rows, uniformly at random, reproducibly for ``seed``."""
-    drawn = bronze.withColumn("_u", draw(seed, "sample", "row_id"))
+    drawn = lake.stored(bronze.withColumn("_u", draw(seed, "sample", "row_id")), "sample-input")
     return smallest_k(drawn, k, "_u", "row_id").drop("_u")
 
 
@@ -216,6 +216,7 @@ def add_copies(bronze: DataFrame, k: int | None = None, seed: int = 11) -> DataF
     distinct for distinct originals and larger than every input id, with no
     ranking step.
     """
+    bronze = lake.stored(bronze.select("row_id", *DATA_COLUMNS), "copies-input")
     stats = bronze.agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("lo"),
                        F.max("row_id").alias("hi")).first()
     n = stats["n"]

@@ -123,3 +123,15 @@ def remove_own(spark: SparkSession, path: str) -> None:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(conf).delete(p, True)
+
+
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """Write ``df`` once to a new folder in the shared directory and read it back.
+
+    Used before a plan is read by several jobs (a narrowing search, say), so
+    its shuffles run once and lineage is cut at a table that survives the
+    loss of an executor.
+    """
+    path = new_run_dir(df.sparkSession, kind)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
