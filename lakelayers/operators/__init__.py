@@ -1,0 +1 @@
+"""Reusable DataFrame operators: keep-first, windows, exact sampling, connected components, gates."""

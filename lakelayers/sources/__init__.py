@@ -1,0 +1 @@
+"""Reading landed tables and reading or writing the lake."""
