@@ -49,3 +49,29 @@ def ingest(df: DataFrame) -> DataFrame:
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load landed bronze rows as text, null words as null, one row per row_id."""
     return ingest(landed_rows(spark, tables_dir))
+
+
+def read_bronze_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Bronze CSV files without a ``row_id``: text columns, null words as null, arrival order added.
+
+    Arrival order is file order: file path, then the split's start in the file,
+    then the position inside the split. ``monotonically_increasing_id`` numbers
+    rows consecutively inside a task, so a row's position in its split is its id
+    minus the split's first id. One summary row per split (count and first id)
+    gives each split its offset, and ``row_id`` = offset + position is the same
+    at any split size or file count.
+    """
+    from lakelayers.sources.lake import read_csv_text
+    from pyspark.sql import Window
+
+    raw = (read_csv_text(spark, path)
+           .withColumns({"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start"),
+                         "_mono": F.monotonically_increasing_id()}))
+    splits = (raw.groupBy("_file", "_start")
+              .agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")))
+    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (raw.join(offsets.select("_file", "_start", "_first", "_offset"), ["_file", "_start"])
+            .withColumn("row_id", (F.col("_offset") + F.col("_mono") - F.col("_first")).cast("bigint"))
+            .drop("_file", "_start", "_mono", "_first", "_offset")
+            .transform(apply_null_words))

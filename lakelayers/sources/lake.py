@@ -135,3 +135,32 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, kind)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_prefix(spark: SparkSession, prefix: str, fmt: str = "csv", **options) -> DataFrame:
+    """Load every file under ``prefix``, at any depth, as one table (folder markers hold no files).
+
+    CSV is read with every column as text (see ``CSV_READ_OPTIONS``).
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if fmt == "csv":
+        reader = reader.options(**CSV_READ_OPTIONS)
+    return reader.options(**options).format(fmt).load(prefix)
+
+
+def list_layer(spark: SparkSession, root: str, layer: str) -> DataFrame:
+    """Files directly under ``<root>/<layer>`` (not in sub-folders), with their sizes.
+
+    A listing of one folder through Hadoop's filesystem API; zero-byte files
+    are kept, folders are left out.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{layer}")
+    fs = folder.getFileSystem(conf)
+    rows = []
+    if fs.exists(folder):
+        for st in fs.listStatus(folder):
+            if st.isFile():
+                rows.append((st.getPath().toString(), int(st.getLen())))
+    return spark.createDataFrame(rows, "path string, size_bytes bigint")
