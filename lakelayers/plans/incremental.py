@@ -115,21 +115,26 @@ class SilverStore:
 CUTOFF = "2025-10-01 00:00:00"
 
 
-def merge_by_file(spark: SparkSession, landed: DataFrame, root: str, cutoff: str = CUTOFF) -> DataFrame:
+def merge_by_file(spark: SparkSession, landed: DataFrame, root: str, cutoff: str = CUTOFF,
+                  files_per_batch: int = 1) -> DataFrame:
     """Build silver from rows landed before ``cutoff``, then merge later files in row_id order.
 
-    The list of later files (one id and first row_id per file) is control
-    data; each file is merged by its own distributed job.
+    Merging consecutive files together gives the same silver as merging them
+    one by one (the earliest row per email wins either way), so
+    ``files_per_batch`` trades the number of jobs against batch size. The list
+    of later files (one id and first row_id per file) is control data; each
+    batch is merged by its own distributed job.
     """
     store = SilverStore(spark, root)
     bronze = bronze_source.with_replays(landed)
     before = F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")
     store.merge(0, bronze.where(before))
     later = bronze.where(~before)
-    order = (later.groupBy("file_id").agg(F.min("row_id").alias("first"))
-             .orderBy("first", "file_id").collect())
-    for i, r in enumerate(order, start=1):
-        store.merge(i, later.where(F.col("file_id") == r["file_id"]))
+    order = [r["file_id"] for r in (later.groupBy("file_id").agg(F.min("row_id").alias("first"))
+                                    .orderBy("first", "file_id").collect())]
+    step = max(1, files_per_batch)
+    for i, start in enumerate(range(0, len(order), step), start=1):
+        store.merge(i, later.where(F.col("file_id").isin(order[start:start + step])))
     return store.silver()
 
 

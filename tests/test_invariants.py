@@ -76,3 +76,12 @@ def test_incremental_merge_resumes_after_a_stop(spark, small_dir, tmp_path):
     assert sorted(map(tuple, again.collect())) == want
     rejected = store.rejects().select("row_id")
     assert rejected.count() == rejected.distinct().count() == silver.rejects(bronze).count()
+
+
+def test_incremental_merge_gives_silver_at_any_files_per_batch(spark, tables_dir, tmp_path):
+    from lakelayers.plans import incremental
+    landed = bronze_source.landed_rows(spark, tables_dir)
+    want = sorted(map(tuple, silver.clean(bronze_source.with_replays(landed)).collect()))
+    for per_batch in (2, 100):
+        got = incremental.merge_by_file(spark, landed, str(tmp_path / f"inc{per_batch}"), files_per_batch=per_batch)
+        assert sorted(map(tuple, got.collect())) == want
