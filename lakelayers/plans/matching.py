@@ -25,6 +25,7 @@ from lakelayers.functions.numbers import coerce_whole
 from lakelayers.functions.text import strip
 from lakelayers.operators.sampling import uniform
 from lakelayers.plans.identity import clusters
+from lakelayers.sources import lake
 
 NEIGHBOURS = 3
 TEST_SHARE = 0.2
@@ -97,7 +98,7 @@ def fit_matcher(pairs: DataFrame, seed: int = 29):
 
 def match_model_report(spark: SparkSession, bronze: DataFrame) -> DataFrame:
     """Fit on the pairs and report held-out quality and the learned weights as (metric, value) rows."""
-    pairs = labelled_pairs(bronze).checkpoint()
+    pairs = lake.stored(labelled_pairs(bronze), "match-pairs")
     model, scored = fit_matcher(pairs)
     hit = F.col("prediction") == F.col("label")
     quality = scored.agg(
