@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakelayers.functions.text import WS
 
 # A decimal number with optional padding, sign, fraction and exponent.
-_NUMBER = rf"(?U)^{WS}*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){WS}*\z"
+_NUMBER = rf"^{WS}*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){WS}*\z"
 
 
 def coerce_number(c: Column) -> Column:

@@ -12,8 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One white-space character, as Python's str.strip() and re's \s see it.
-WS = r"[\s\x{1C}-\x{1F}]"
+# One white-space character, as Python's str.strip() and re's \s see it (listed
+# out, so no Unicode-class lookups are needed).
+WS = r"[\t-\r\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# The same characters listed out, for trimming without a regular expression:
+# tab to carriage return, the separators U+001C..U+001F, space, next line,
+# no-break space, ogham space, the U+2000..U+200A spaces, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WS_CHARS = "".join(chr(c) for c in (
+    *range(0x09, 0x0E), *range(0x1C, 0x20), 0x20, 0x85, 0xA0, 0x1680,
+    *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 
 # CSV null words a pandas-style reader turns into null, besides the empty field.
 NULL_WORDS = (
@@ -29,17 +37,17 @@ def null_if_token(c: Column, tokens: tuple[str, ...] = NULL_WORDS) -> Column:
 
 def strip(c: Column) -> Column:
     """Remove leading and trailing Unicode white space; inner spacing is kept."""
-    return F.regexp_replace(c, rf"(?U)^{WS}+|{WS}+\z", "")
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def collapse_whitespace(c: Column) -> Column:
     """Replace every run of Unicode white space by one space."""
-    return F.regexp_replace(c, rf"(?U){WS}+", " ")
+    return F.regexp_replace(c, rf"{WS}+", " ")
 
 
 def is_blank(c: Column) -> Column:
     """True when the value is empty or made only of white space; null for null."""
-    return c.rlike(rf"(?U)^{WS}*\z")
+    return strip(c) == F.lit("")
 
 
 def capitalize(c: Column) -> Column:
