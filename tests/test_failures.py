@@ -101,3 +101,19 @@ def test_gold_csv_is_sorted_by_keys(spark, small_dir, tmp_path):
     assert len(files) == 1
     keys = [tuple(int(x.strip('"')) for x in line.split(",")[:2]) for line in open(files[0]).read().splitlines()[1:]]
     assert keys == sorted(keys)
+
+
+def test_failed_stage_leaves_later_layers_unwritten_and_rerun_needs_no_cleanup(spark, small_dir, tmp_path):
+    from lakelayers.sources import bronze as bronze_source
+    root = tmp_path / "lake"
+    landed = bronze_source.landed_rows(spark, small_dir)
+    with pytest.raises(ValueError, match="phone"):
+        refresh.refresh_lake(spark, landed.drop("phone"), str(root))
+    assert not (root / "silver").exists() and not (root / "gold").exists()
+    # silver that has no active user: silver is written, gold stops before writing any table
+    quiet = landed.withColumn("status", F.lit("inactive"))
+    with pytest.raises(ValueError, match="active_users"):
+        refresh.refresh_lake(spark, quiet, str(root))
+    assert (root / "silver").exists() and not (root / "gold").exists()
+    done = {(r[0], r[1]) for r in refresh.refresh_lake(spark, landed, str(root)).collect()}
+    assert ("gold", "exec_dashboard") in done and (root / "gold" / "exec_dashboard").exists()
