@@ -46,7 +46,8 @@ def prefix_max_before(df: DataFrame, order: str, value: str, out: str, rows_per_
 
 def late_rows(bronze: DataFrame) -> DataFrame:
     """Rows exported earlier than their watermark, with the watermark and the lateness in seconds."""
-    rows = bronze.select("row_id", "exported_at").dropDuplicates(["row_id"])
+    # Stored once: the prefix maximum reads its input three times (count, quantiles, windows).
+    rows = lake.stored(bronze.select("row_id", "exported_at").dropDuplicates(["row_id"]), "late-rows-input")
     marked = prefix_max_before(rows, "row_id", "exported_at", "_max_before")
     wm = F.col("_max_before") - F.expr(LATENESS)
     return (marked.withColumn("watermark", wm)
