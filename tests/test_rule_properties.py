@@ -38,3 +38,36 @@ def test_text_rules_match_python(spark, values):
         assert r["strip"] == s.strip(), repr(s)
         assert r["address"] == python_address(s), repr(s)
         assert r["phone"] == python_phone(s), repr(s)
+
+
+NUMBER_ALPHABET = st.sampled_from(list("0123456789.eE+- \tinfx\u3000"))
+
+
+def python_age(s: str) -> int:
+    m = re.fullmatch(r"\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*", s)
+    if not m:
+        return -1
+    v = float(m.group(1))
+    if v != v or abs(v) == float("inf") or abs(v) >= 2 ** 63:
+        return -1
+    return int(v)
+
+
+def python_status(s: str | None) -> str:
+    if s is None or s.strip() == "":
+        return "Unknown"
+    return s.strip().capitalize()
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.text(NUMBER_ALPHABET, max_size=8), min_size=300, max_size=300),
+       st.lists(st.text(st.sampled_from(list(SPACES) + list("aBcÍíOn HOLD")), max_size=10), min_size=300,
+                max_size=300))
+def test_age_and_status_rules_match_python(spark, ages, statuses):
+    from lakelayers.functions.numbers import coerce_whole
+    from lakelayers.functions.text import clean_status
+    df = spark.createDataFrame(list(zip(ages, statuses)), "a string, s string")
+    for r in df.select("a", "s", coerce_whole(F.col("a")).alias("age"),
+                       clean_status(F.col("s")).alias("status")).collect():
+        assert r["age"] == python_age(r["a"]), repr(r["a"])
+        assert r["status"] == python_status(r["s"]), repr(r["s"])
