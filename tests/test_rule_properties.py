@@ -71,3 +71,41 @@ def test_age_and_status_rules_match_python(spark, ages, statuses):
                        clean_status(F.col("s")).alias("status")).collect():
         assert r["age"] == python_age(r["a"]), repr(r["a"])
         assert r["status"] == python_status(r["s"]), repr(r["s"])
+
+
+def python_date(s: str | None, dayfirst: bool = False):
+    import datetime as dt
+    if s is None:
+        return None
+    t = s.replace("/", "-")
+    if re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", t):
+        y, m, d = (int(x) for x in t.split("-"))
+        orders = [(y, m, d)]
+    elif re.fullmatch(r"[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}", t):
+        a, b, y = (int(x) for x in t.split("-"))
+        orders = [(y, b, a)] if dayfirst else [(y, a, b), (y, b, a)]
+    else:
+        return None
+    for y, m, d in orders:
+        try:
+            return dt.date(y, m, d).isoformat()
+        except ValueError:
+            continue
+    return None
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(
+    st.builds(lambda a, b, c, sep: f"{a}{sep}{b}{sep}{c}", st.integers(0, 40), st.integers(0, 40),
+              st.integers(0, 2100), st.sampled_from(["/", "-"])),
+    st.builds(lambda y, m, d, sep: f"{y:04d}{sep}{m}{sep}{d}", st.integers(0, 2100), st.integers(0, 14),
+              st.integers(0, 32), st.sampled_from(["/", "-"])),
+    st.text(st.sampled_from(list("0123456789/-T: ")), max_size=12)), min_size=400, max_size=400))
+def test_date_rule_matches_python(spark, values):
+    from lakelayers.functions.dates import parse_mixed_date
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    rows = df.select("s", parse_mixed_date(F.col("s")).cast("string").alias("m"),
+                     parse_mixed_date(F.col("s"), dayfirst=True).cast("string").alias("d")).collect()
+    for r in rows:
+        assert r["m"] == python_date(r["s"]), repr(r["s"])
+        assert r["d"] == python_date(r["s"], dayfirst=True), repr(r["s"])
