@@ -109,3 +109,19 @@ def test_date_rule_matches_python(spark, values):
     for r in rows:
         assert r["m"] == python_date(r["s"]), repr(r["s"])
         assert r["d"] == python_date(r["s"], dayfirst=True), repr(r["s"])
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(st.none(), st.sampled_from(["NA", "null", "", "   ", "#N/A"]),
+                          st.text(st.sampled_from(list(',"\n\r \tab\\N;')), max_size=12)),
+                min_size=200, max_size=200))
+def test_csv_round_trip_keeps_generated_text(spark, tmp_path_factory, values):
+    from lakelayers.plans import synthetic
+    from lakelayers.sources.bronze import DATA_COLUMNS
+    from lakelayers.sources.lake import NULL_MARKER
+    values = [None if v == NULL_MARKER else v for v in values]  # the marker text itself is reserved
+    rows = [(i, 1, *[values[(i + k) % len(values)] for k in range(len(DATA_COLUMNS))]) for i in range(len(values))]
+    schema = "row_id bigint, file_id bigint, " + ", ".join(f"{c} string" for c in DATA_COLUMNS)
+    df = spark.createDataFrame(rows, schema)
+    back = synthetic.csv_roundtrip(spark, df, str(tmp_path_factory.mktemp("csv")))
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == sorted(rows, key=lambda r: r[0])
