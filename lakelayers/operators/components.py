@@ -2,15 +2,17 @@
 
 Records and keys form a bipartite graph given as ``(node, key)`` edges; a key
 shared by many records is one star, never all pairs of its records. Labels
-start as the node's own id and each round moves every key's smallest label to
-all its nodes, so labels only fall and converge to the smallest node id of the
-component. Each round is two aggregations and two equi-joins (hot keys are
-pre-aggregated map-side; the joins rely on adaptive skew handling).
+start as the node's own id and only fall, until they are the smallest node id
+of the component.
+
+In each round a node takes the smallest label that its keys offer, hands that
+offer on to the node it was labelled with, and follows its label one step
+further. Label paths so shrink by half or more, and the rounds grow with the
+logarithm of the longest chain of links. The search ends when a round changes nothing.
 
 Every round's labels are written as a Parquet table in a folder this run owns
 under the shared checkpoint directory and read back: lineage stays one round
-long, a lost executor recomputes one round at most, and each round costs one
-write job plus a convergence check on the written table.
+long, and a lost executor recomputes one round at most.
 """
 
 from __future__ import annotations
@@ -30,24 +32,22 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)``, ``edges(node, key)`` to ``(node, label)``: the smallest node of its component."""
     spark = nodes.sparkSession
     work = lake.new_run_dir(spark, "components")
     edges = _stored(edges.where(F.col("key").isNotNull()).select("node", "key").distinct(), f"{work}/edges")
     labels = _stored(nodes.select("node").distinct().withColumn("label", F.col("node")), f"{work}/round-0")
-    before = _checksum(labels)
-    for r in range(1, max_rounds + 1):
-        key_min = (edges.join(labels, "node")
-                   .groupBy("key").agg(F.min("label").alias("kmin")))
-        offered = (edges.join(key_min, "key")
-                   .groupBy("node").agg(F.min("kmin").alias("offer")))
-        labels = _stored(labels.join(offered, "node", "left")
-                         .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")),
-                         f"{work}/round-{r}")
-        lake.remove_own(spark, f"{work}/round-{r - 1}")
-        after = _checksum(labels)
-        if after == before:
-            return labels
-        before = after
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    before, after, done = None, _checksum(labels), 0
+    while after != before:
+        step = labels.select(F.col("node").alias("label"), F.col("label").alias("further"))
+        ahead = labels.join(step, "label")
+        offered = (edges.join(edges.join(ahead, "node").groupBy("key").agg(F.min("further").alias("offer")), "key")
+                   .groupBy("node").agg(F.min("offer").alias("offer")))
+        both = ahead.join(offered, "node", "left").withColumn("offer", F.least("further", "offer"))
+        done += 1
+        labels = _stored(both.select("node", "offer").union(both.select(F.col("label").alias("node"), "offer"))
+                         .groupBy("node").agg(F.min("offer").alias("label")), f"{work}/round-{done}")
+        lake.remove_own(spark, f"{work}/round-{done - 1}")
+        before, after = after, _checksum(labels)
+    return labels
