@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.llm import mixing, near_dedup, sharding, token_counts, warc, words
+from lakelayers.llm import decontaminate, mixing, near_dedup, sharding, token_counts, toxicity, warc, words
 from lakelayers.sources import lake
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -17,6 +17,7 @@ SHARDS = 24
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
 MIX_EPOCHS = 3
 MIX_SEED = 17
+TOXIC_SCORE = 0.7
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -87,3 +88,29 @@ def duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's component of near duplicates: five-word shingles, a similarity of 0.75 or more."""
     found = near_dedup.near_duplicates(read(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in ten-word windows of benchmark items, and which items those are."""
+    found = decontaminate.find_contamination(read(spark, tables_dir, "documents").select("doc_id", "text"),
+                                             read(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.col("n_words").cast("long").alias("n_words"), F.col("n_hit").cast("long").alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def held_out() -> Column:
+    """A third of the documents whose labels are never learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxicity_lexicon(spark: SparkSession, tables_dir: str) -> toxicity.Lexicon:
+    labels = read(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "toxic")
+    return toxicity.learn(read(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score of every document, by a lexicon learned from the labels that are not held out."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", held_out().alias("held_out"))
+    scored = toxicity.score(docs, toxicity_lexicon(spark, tables_dir)).drop("text")
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
