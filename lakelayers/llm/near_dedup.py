@@ -167,3 +167,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .withColumn("component_id", F.coalesce("component_id", "doc_id")))
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
                         "_text_a", "_text_b")
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each component, the first by id, with all its columns.
+
+    Documents without words stay. So do rows that repeat the id of the one kept, and rows with a null id
+    if their whole component has none.
+    """
+    dropped = near_duplicates(docs.select("doc_id", "text")).where("not kept").select("doc_id", "_text_a", "_text_b").distinct()
+    a, b = text_key()
+    rest = (docs.withColumns({"_text_a": a, "_text_b": b})
+            .join(dropped, ["doc_id", "_text_a", "_text_b"], "left_anti"))
+    return rest.select(*docs.columns)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.llm import decontaminate, mixing, near_dedup, sharding, token_counts, toxicity, warc, words
+from lakelayers.llm import decontaminate, mixing, near_dedup, passages, sharding, token_counts, toxicity, vector_search, warc, words
 from lakelayers.sources import lake
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -84,6 +84,15 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
 
 
+def mixed(docs: DataFrame) -> DataFrame:
+    """The mix itself: each document in as many rows as it is taken, with all its columns."""
+    drawn = docs.select(F.struct(*docs.columns).alias("_doc"), "text", "source", mixing.document_draw(MIX_SEED).alias("draw"))
+    sized = lake.stored(with_word_counts(drawn.select("text", "source", "draw"), drop=("text",)), "sized")
+    plan = mixing.plan_copies(sized, rotating_weight(), MIX_EPOCHS)
+    copied = mixing.with_copies(with_word_counts(drawn, drop=("text",)), plan).where("copies > 0")
+    return copied.select("_doc", F.explode(F.sequence(F.lit(1), "copies"))).select("_doc.*")
+
+
 def duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's component of near duplicates: five-word shingles, a similarity of 0.75 or more."""
     found = near_dedup.near_duplicates(read(spark, tables_dir, "documents"))
@@ -114,3 +123,14 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", held_out().alias("held_out"))
     scored = toxicity.score(docs, toxicity_lexicon(spark, tables_dir)).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors by cosine of every fiftieth vector."""
+    is_query = F.coalesce(F.col("vec_id") % 50 == 0, F.lit(False))
+    return vector_search.nearest(read(spark, tables_dir, "embeddings"), is_query)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.shared_passages(read(spark, tables_dir, "documents"))
