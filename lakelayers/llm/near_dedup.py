@@ -175,8 +175,9 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Documents without words stay. So do rows that repeat the id of the one kept, and rows with a null id
     if their whole component has none.
     """
-    dropped = near_duplicates(docs.select("doc_id", "text")).where("not kept").select("doc_id", "_text_a", "_text_b").distinct()
+    found = near_duplicates(docs.select("doc_id", "text")).where("not kept")
+    dropped = found.select(F.col("doc_id").alias("_id"), "_text_a", "_text_b").distinct()
     a, b = text_key()
-    rest = (docs.withColumns({"_text_a": a, "_text_b": b})
-            .join(dropped, ["doc_id", "_text_a", "_text_b"], "left_anti"))
-    return rest.select(*docs.columns)
+    keyed = docs.withColumns({"_a": a, "_b": b})
+    same = (F.col("_a") == F.col("_text_a")) & (F.col("_b") == F.col("_text_b")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    return keyed.join(dropped, same, "left_anti").select(*docs.columns)

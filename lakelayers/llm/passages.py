@@ -28,14 +28,21 @@ PARTS = 64                      # a text that many chains need is read in so man
 
 
 def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The thinned-out seeds of one text and the words at which they begin; each seed once, at its first place."""
+    """The thinned-out seeds of one text and the words at which they begin.
+
+    A seed that the text repeats counts as another seed each time, so the second one is matched with a second one.
+    """
     every = words.runs(hashes, SEED_WORDS)
     if not len(every):
         return every, np.zeros(0, np.int64)
     windows = np.lib.stride_tricks.sliding_window_view(every, min(STRETCH, len(every)))
     places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    found, first = np.unique(every[places], return_index=True)
-    return found, places[first]
+    found = every[places]
+    order = np.argsort(found, kind="stable")
+    _, begin, sizes = np.unique(found[order], return_index=True, return_counts=True)
+    time = np.zeros(len(found), np.uint64)
+    time[order] = np.arange(len(found)) - np.repeat(begin, sizes)
+    return words.mix(found + time), places
 
 
 def _seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +186,6 @@ def shared_passages(docs: DataFrame) -> DataFrame:
 
     Every passage of at least ``MIN_WORDS`` words is reported for each document but the first that has it. Whole
     copies are one passage. Null, blank and short texts have none. Rows are told apart even if they repeat an id.
-    A seed that a text repeats is matched at its first place only.
     """
     seeded = docs.select("doc_id", "text", *text_key()).mapInArrow(
         _seeded, "doc_id long, _text_a long, _text_b long, seeds array<long>, places array<int>")

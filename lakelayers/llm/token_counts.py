@@ -32,7 +32,7 @@ _LETTER, _OTHER = r"[^\W\d_²³¹¼½¾]", r"(?:[^\w ]|[\d_²³¹¼½¾])"
 # Spaces and then letters, or spaces and then other characters; no piece spans two of these.
 _WORD = re.compile(f" *{_LETTER}+| *{_OTHER}+| +")
 _BORDER = re.compile(f"{_LETTER}(?:{_OTHER}| )|{_OTHER}(?:{_LETTER}| )")
-_TEXT_AND_COUNT = "part long, head string, tokens long, tail string"
+_TEXT_AND_COUNT = "part int, head string, tokens long, tail string"
 
 
 class Transducer:
