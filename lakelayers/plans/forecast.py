@@ -1,7 +1,8 @@
 """Sign-up forecast: next year's new users from the yearly history.
 
-A year seen for only part of its months (the current one, or the first) is
-annualised by its months present. A least-squares line through the
+A year seen only in part (the current one, or the first) is annualised by the months
+that it covers: a month counts in full if it is near the year's usual monthly volume, and by
+its share of that volume otherwise, so a few stray dates do not make a full year. A least-squares line through the
 annualised yearly counts (Spark's ``regr_slope`` and ``regr_intercept``
 aggregates over the yearly rows) gives the trend; the forecast is the trend
 one year after the last year present.
@@ -15,19 +16,27 @@ from pyspark.sql import functions as F
 from lakelayers.plans import silver as silver_plan
 
 
+USUAL_QUANTILE = 0.8    # of a year's monthly counts; above half, so that half a year is enough to know it
+FULL_MONTH = 0.5        # a month with this part of the usual volume counts as covered in full
+
+
 def forecast_next_year(silver: DataFrame) -> DataFrame:
     """Rows per history year plus one forecast row.
 
-    Columns: year, new_users (null for the forecast), months_observed,
+    Columns: year, new_users (null for the forecast), months_observed (with any user),
     annualized_users, trend_users (fitted line; the forecast for the next year),
     is_forecast.
     """
     d = F.to_date("signup_date", "yyyy-MM-dd")
-    yearly = (silver.select(F.year(d).alias("year"), F.month(d).alias("month"))
-              .where(F.col("year").isNotNull())
-              .groupBy("year").agg(F.count(F.lit(1)).alias("new_users"),
-                                   F.count_distinct("month").cast("int").alias("months_observed"))
-              .withColumn("annualized_users", F.col("new_users") * 12.0 / F.col("months_observed")))
+    monthly = (silver.select(F.year(d).alias("year"), F.month(d).alias("month"))
+               .where(F.col("year").isNotNull()).groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")))
+    usual = F.percentile("n", F.lit(USUAL_QUANTILE)).over(Window.partitionBy("year"))    # twelve months at most
+    share = F.col("n") / F.col("usual")
+    covered = F.when(share >= FULL_MONTH, 1.0).otherwise(share)
+    yearly = (monthly.withColumn("usual", usual).groupBy("year")
+              .agg(F.sum("n").alias("new_users"), F.count(F.lit(1)).cast("int").alias("months_observed"),
+                   F.sum(covered).alias("_covered"))
+              .withColumn("annualized_users", F.col("new_users") * 12.0 / F.col("_covered")).drop("_covered"))
     everything = Window.partitionBy()
     fit = yearly.withColumns({
         "_slope": F.regr_slope("annualized_users", F.col("year").cast("double")).over(everything),

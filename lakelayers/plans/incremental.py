@@ -1,20 +1,17 @@
-"""Incremental silver: merge newly landed bronze batches so the result equals a full rebuild.
-
-A batch claims the emails of its named rows. An email claimed once (even by a
-row later rejected for its email pattern, age or date) admits no later row,
-and an admitted silver row is never replaced. The store keeps four folders
-under one root, each partitioned by batch number:
-
-- ``claims``: every claimed email with the batch that claimed it;
-- ``silver``: admitted silver rows;
-- ``rejects``: rows not admitted, with the first rule that removed them;
-- ``merged``: one marker row per finished batch (written last).
-
-A batch reads only claims of earlier batches and overwrites only its own
-partitions, so re-running a batch after a failure gives the same result and a
-restart skips batches whose marker exists. The claims lookup is a join on the
-email key; Spark broadcasts the batch side when it is under the broadcast size
-threshold and shuffles both sides otherwise.
+"""Incremental silver: merge newly landed bronze files so the result equals a full rebuild.
+
+The earliest row of an email claims it, even if that row is later rejected for its
+email pattern, age or date. Files may come in any order, so a batch does not decide
+who wins: it stores the earliest row per email that it holds, with that row's
+``row_id`` and rejection reason, and reading silver keeps the earliest of those over
+all batches. The store keeps three folders under one root, each partitioned by batch number:
+
+- ``firsts``: the earliest named row per email in the batch, normalised;
+- ``others``: the batch's remaining rows, with the rule that removed them;
+- ``merged``: the files of each finished batch (written last).
+
+A batch overwrites only its own partitions, so re-running it after a failure gives
+the same result, and a restart reads only files that no finished batch holds.
 """
 
 from __future__ import annotations
@@ -24,117 +21,118 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelayers.functions.dates import iso_text
+from lakelayers.functions.numbers import clamp, strict_integer
+from lakelayers.operators.dedup import keep_first
 from lakelayers.plans import silver as silver_plan
 from lakelayers.sources import bronze as bronze_source
 from lakelayers.sources import lake
 
 REJECT_COLUMNS = ("row_id", "reason", "name", "email", "age", "signup_date")
 SCHEMAS = {
-    "claims": "email string, batch bigint",
-    "silver": ("name string, email string, phone string, age bigint, salary bigint, address string, "
-               "signup_date string, status string, batch bigint"),
-    "rejects": ("row_id bigint, reason string, name string, email string, age string, "
-                "signup_date string, batch bigint"),
-    "merged": "_b int, batch bigint",
+    "firsts": ("row_id bigint, name string, email string, phone string, age bigint, address string, status string, "
+               "_date date, _name_raw string, _age_raw string, _date_raw string, _salary_raw string, "
+               "_reason string, batch bigint"),
+    "others": ("row_id bigint, reason string, name string, email string, age string, "
+               "signup_date string, batch bigint"),
+    "merged": "file_id bigint, base boolean, batch bigint",
 }
 
 
 class SilverStore:
-    """Silver kept as batch partitions with the set of claimed emails beside it."""
+    """Silver kept as the earliest row per email of every merged batch."""
 
     def __init__(self, spark: SparkSession, root: str, dayfirst: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.dayfirst = dayfirst
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _read(self, name: str) -> DataFrame | None:
-        if not lake.exists(self.spark, self.path(name)):
-            return None
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-
-    def merged_batches(self) -> set[int]:
-        done = self._read("merged")
-        return set() if done is None else {r["batch"] for r in done.select("batch").distinct().collect()}
+    def _read(self, name: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        if not lake.exists(self.spark, path):
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
-    def claims_before(self, batch: int) -> DataFrame | None:
-        claims = self._read("claims")
-        return None if claims is None else claims.where(F.col("batch") < batch).select("email")
+    def merged_files(self) -> DataFrame:
+        """``file_id, base, batch`` of the finished batches; ``base`` marks files of the first build."""
+        return self._read("merged")
 
     def _write(self, df: DataFrame, name: str, batch: int) -> None:
         (df.withColumn("batch", F.lit(batch).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self.path(name)))
+         .partitionBy("batch").parquet(f"{self.root}/{name}"))
 
-    def merge(self, batch: int, rows: DataFrame) -> None:
-        """Merge one batch of bronze rows (text, null words null, replays allowed)."""
-        if batch in self.merged_batches():
+    def merge(self, batch: int, rows: DataFrame, base: bool = False) -> None:
+        """Merge one batch of bronze rows (text, null words null, replays allowed), once."""
+        if not self.merged_files().where(F.col("batch") == batch).isEmpty():
             return
-        named = silver_plan.named_rows(rows.withColumn("_name_raw", F.col("name")))
-        firsts = silver_plan.first_rows(rows.withColumn("_name_raw", F.col("name")), self.dayfirst)
-        claimed = self.claims_before(batch)
-        fresh = firsts if claimed is None else firsts.join(claimed, "email", "left_anti")
-        fresh = fresh.persist()
+        raw = rows.withColumn("_name_raw", F.col("name"))
+        # Salaries stay text here: one that is no number only matters on an admitted row.
+        firsts = silver_plan.first_rows(raw, self.dayfirst).select(
+            *[c for c in self._read("firsts").columns if c != "batch"]).persist()
         try:
-            self._write(fresh.select("email"), "claims", batch)
-            admitted = (fresh.where(F.col("_reason").isNull())
-                        .withColumn("signup_date", F.date_format("_date", "yyyy-MM-dd"))
-                        .select(*silver_plan.SILVER_COLUMNS))
-            self._write(admitted, "silver", batch)
-            later = (named.join(fresh.select("email", "row_id"), ["email", "row_id"], "left_anti")
-                     .dropDuplicates(["email", "row_id"])
+            self._write(firsts, "firsts", batch)
+            later = (silver_plan.named_rows(raw).join(firsts.select("email", "row_id"), ["email", "row_id"], "left_anti")
                      .select("row_id", F.lit("duplicate_email").alias("reason"),
                              F.col("_name_raw").alias("name"), "email", "age", "signup_date"))
-            failed = (fresh.where(F.col("_reason").isNotNull())
-                      .select("row_id", F.col("_reason").alias("reason"), F.col("_name_raw").alias("name"),
-                              "email", F.col("_age_raw").alias("age"), F.col("_date_raw").alias("signup_date")))
             nameless = (rows.where(F.col("name").isNull())
-                        .select("row_id", F.lit("null_name").alias("reason"), "name", "email", "age",
-                                "signup_date")
-                        .dropDuplicates(["row_id"]))
-            self._write(nameless.unionByName(later).unionByName(failed), "rejects", batch)
+                        .select("row_id", F.lit("null_name").alias("reason"), "name", "email", "age", "signup_date"))
+            self._write(nameless.unionByName(later).dropDuplicates(["row_id"]), "others", batch)
         finally:
-            fresh.unpersist()
-        self._write(self.spark.range(1).select(F.lit(batch).alias("_b")), "merged", batch)
+            firsts.unpersist()
+        files = rows.select("file_id").distinct().withColumn("base", F.lit(base))
+        marker = self.spark.createDataFrame([(None, base)], "file_id bigint, base boolean")
+        self._write(files.unionByName(marker), "merged", batch)
 
-    def silver(self) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS["silver"]).parquet(self.path("silver")).select(
-            *silver_plan.SILVER_COLUMNS)
+    def _winners(self) -> DataFrame:
+        return keep_first(self._read("firsts"), "email", [F.col("row_id")])
 
-    def silver_batch(self, batch: int) -> DataFrame:
-        """The silver rows admitted by one batch."""
-        return (self.spark.read.schema(SCHEMAS["silver"]).parquet(self.path("silver"))
-                .where(F.col("batch") == batch).select(*silver_plan.SILVER_COLUMNS))
+    def silver(self) -> DataFrame:
+        salary = clamp(strict_integer(F.col("_salary_raw")), silver_plan.SALARY_MIN, silver_plan.SALARY_MAX)
+        return (self._winners().where(F.col("_reason").isNull())
+                .withColumns({"salary": salary, "signup_date": iso_text(F.col("_date"))})
+                .select(*silver_plan.SILVER_COLUMNS))
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS["rejects"]).parquet(self.path("rejects")).select(*REJECT_COLUMNS)
+        """Every merged row that is not the source of a silver row, with the first rule that removed it."""
+        winners = self._winners()
+        raw = [F.col("_name_raw").alias("name"), "email", F.col("_age_raw").alias("age"),
+               F.col("_date_raw").alias("signup_date")]
+        failed = winners.where(F.col("_reason").isNotNull()).select("row_id", F.col("_reason").alias("reason"), *raw)
+        overtaken = (self._read("firsts").join(winners.select("email", "row_id"), ["email", "row_id"], "left_anti")
+                     .select("row_id", F.lit("duplicate_email").alias("reason"), *raw))
+        others = self._read("others").drop("batch").unionByName(overtaken).dropDuplicates(["row_id"])
+        return others.unionByName(failed).select(*REJECT_COLUMNS)
 
 
 CUTOFF = "2025-10-01 00:00:00"
 
 
+FILES_PER_BATCH = 64
+
+
 def merge_by_file(spark: SparkSession, landed: DataFrame, root: str, cutoff: str = CUTOFF,
-                  files_per_batch: int = 1) -> DataFrame:
-    """Build silver from rows landed before ``cutoff``, then merge later files in row_id order.
-
-    Merging consecutive files together gives the same silver as merging them
-    one by one (the earliest row per email wins either way), so
-    ``files_per_batch`` trades the number of jobs against batch size. The list
-    of later files (one id and first row_id per file) is control data; each
-    batch is merged by its own distributed job.
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Build silver from rows landed before ``cutoff``, then merge the files landed since.
+
+    Only files that no finished batch holds are read. Which files share a batch, and in
+    which order they come, does not change the result. The list of pending files is control data.
     """
     store = SilverStore(spark, root)
     bronze = bronze_source.with_replays(landed)
-    before = F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")
-    store.merge(0, bronze.where(before))
-    later = bronze.where(~before)
-    order = [r["file_id"] for r in (later.groupBy("file_id").agg(F.min("row_id").alias("first"))
-                                    .orderBy("first", "file_id").collect())]
-    step = max(1, files_per_batch)
-    for i, start in enumerate(range(0, len(order), step), start=1):
-        store.merge(i, later.where(F.col("file_id").isin(order[start:start + step])))
+    base = F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")
+    store.merge(0, bronze.where(base), base=True)
+    done = store.merged_files()
+    held = done.where(F.col("file_id").isNotNull()).select("file_id", "base").distinct()
+    pending = [(r["file_id"], r["base"]) for r in bronze.select("file_id", F.coalesce(base, F.lit(False)).alias("base"))
+               .distinct().join(held, ["file_id", "base"], "left_anti").orderBy("file_id", "base").collect()]
+    number = done.agg(F.max("batch")).first()[0]
+    for kind in (True, False):
+        files = [file for file, is_base in pending if is_base is kind]
+        for start in range(0, len(files), max(1, files_per_batch)):
+            number += 1
+            part = F.col("file_id").isin(files[start:start + max(1, files_per_batch)])
+            store.merge(number, bronze.where(part & (F.coalesce(base, F.lit(False)) == kind)), base=kind)
     return store.silver()
 
 

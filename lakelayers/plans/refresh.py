@@ -106,7 +106,12 @@ def publish_by_year(spark: SparkSession, stored: DataFrame, path: str) -> DataFr
 
 
 def silver_quality_gates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality_gates(bronze_source.with_replays(bronze_source.landed_rows(spark, tables_dir)),
+    """The gates as a report. Missing columns are reported before null words are applied, which needs them all."""
+    from lakelayers.operators.checks import missing_columns
+
+    landed = bronze_source.landed_rows(spark, tables_dir)
+    complete = not missing_columns(landed, silver.SILVER_COLUMNS)
+    return quality_gates(bronze_source.with_replays(landed) if complete else landed,
                          lake.new_run_dir(spark, "gates-silver"))
 
 

@@ -64,7 +64,7 @@ def read_bronze_csv(spark: SparkSession, path: str) -> DataFrame:
     from lakelayers.sources.lake import read_csv_text
     from pyspark.sql import Window
 
-    raw = (read_csv_text(spark, path)
+    raw = (read_csv_text(spark, path, report=True)
            .withColumns({"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start"),
                          "_mono": F.monotonically_increasing_id()}))
     splits = (raw.groupBy("_file", "_start")

@@ -11,10 +11,12 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LAKE_ROOT_CONF = "spark.lakelayers.lake.root"
 
-# The text written for null in exact-text CSV; a value of exactly this text is reserved.
+# The text written for null in exact-text CSV. A value that is this text, or this text with more
+# backslashes before it, is written with one more, which reading takes off again.
 NULL_MARKER = "\\N"
 # CSV options that keep text exactly: no trimming, empty stays empty, quotes
 # escaped by doubling, every value quoted (so no null word reads back as
@@ -98,14 +100,23 @@ def write_csv(df: DataFrame, path: str, max_records_per_file: int = 1_000_000, r
     ``max_records_per_file`` keeps each file a bounded unit of work.
     """
     options = REPORT_CSV_OPTIONS if report else CSV_WRITE_OPTIONS
+    if not report:
+        df = _each_text(df, r"\A(\\+N)\z", r"\\$1")
     (df.write.mode("overwrite").options(**options)
      .option("maxRecordsPerFile", max_records_per_file).csv(path))
 
 
 def read_csv_text(spark: SparkSession, path: str, report: bool = False) -> DataFrame:
     """Read CSV with header; every column arrives as text, never inferred."""
-    options = {**CSV_READ_OPTIONS, "nullValue": ""} if report else CSV_READ_OPTIONS
-    return spark.read.options(**options).csv(path)
+    if report:
+        return spark.read.options(**{**CSV_READ_OPTIONS, "nullValue": ""}).csv(path)
+    return _each_text(spark.read.options(**CSV_READ_OPTIONS).csv(path), r"\A\\(\\+N)\z", "$1")
+
+
+def _each_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """Every text column with a pattern replaced; a plain selection of the others."""
+    return df.select(*[F.regexp_replace(F.col(f"`{c}`"), pattern, replacement).alias(c) if kind == "string"
+                       else F.col(f"`{c}`") for c, kind in df.dtypes])
 
 
 def exists(spark: SparkSession, path: str) -> bool:

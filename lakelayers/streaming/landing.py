@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lakelayers.sources import bronze as bronze_source
-from lakelayers.sources import lake
-from lakelayers.streaming.source import record_stream, run_to_end, table_glob, without_replays
+from lakelayers.streaming.source import record_stream, run_to_end, stream_root, table_glob, without_replays
 
 BRONZE_COLUMNS = (*bronze_source.LANDING_COLUMNS, *bronze_source.DATA_COLUMNS)
 
@@ -27,7 +26,7 @@ def land(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
 
 
 def stream_bronze_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = lake.new_run_dir(spark, "stream-landing")
+    root = stream_root(spark, "bronze", tables_dir)
     schema = bronze_source.landed_rows(spark, tables_dir).schema
     stream = record_stream(spark, table_glob(tables_dir, "user_records"), schema)
     land(stream, f"{root}/bronze", f"{root}/_checkpoint")

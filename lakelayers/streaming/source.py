@@ -3,20 +3,24 @@
 Landed rows arrive as Parquet files; Structured Streaming's file source picks
 up new files in order, and ``maxFilesPerTrigger`` bounds each micro-batch.
 Replays (a row delivered twice with the same ``row_id``) are removed by a
-streaming de-duplication whose state is kept only within a watermark on
-``ingested_at``, which rises with arrival, so state stays bounded.
+streaming de-duplication without a watermark: a file may come late by any
+time and its rows still count. Its state is one id a row, which the RocksDB state
+store (set in ``lakelayers.session``) keeps on disk.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakelayers.sources.bronze import DATA_COLUMNS
 from lakelayers.functions.text import null_if_token
-from pyspark.sql import functions as F
+from lakelayers.sources import lake
 
-REPLAY_WINDOW = "1 day"
+FILES_PER_TRIGGER = 200
 
 
 def table_glob(tables_dir: str, name: str) -> str:
@@ -24,20 +28,20 @@ def table_glob(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
-def record_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+def record_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+
+
+def stream_root(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """A stream's folder for one input under the lake root, so a restart on that input resumes there."""
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return lake.table_path(lake.lake_root(spark), "streams", f"{name}-{key}")
 
 
-def without_replays(stream: DataFrame, window: str = REPLAY_WINDOW) -> DataFrame:
-    """Null words as null, and each row_id once (state held within the watermark)."""
-    cleaned = stream.withColumns({c: null_if_token(F.col(c)) for c in DATA_COLUMNS})
-    # Watermarks need a zoned timestamp; landing times are zone-less, read as session time.
-    arrived = cleaned.withColumn("_arrived", F.col("ingested_at").cast("timestamp"))
-    return (arrived.withWatermark("_arrived", window)
-            .dropDuplicatesWithinWatermark(["row_id"]).drop("_arrived"))
+def without_replays(stream: DataFrame) -> DataFrame:
+    """Null words as null, and each row_id once, however late it arrives."""
+    return (stream.withColumns({c: null_if_token(F.col(c)) for c in DATA_COLUMNS})
+            .dropDuplicates(["row_id"]))
 
 
 def run_to_end(writer: DataStreamWriter) -> StreamingQuery:

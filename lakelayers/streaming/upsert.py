@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from lakelayers.plans.incremental import SilverStore
 from lakelayers.sources import bronze as bronze_source
-from lakelayers.sources import lake
-from lakelayers.streaming.source import record_stream, run_to_end, table_glob, without_replays
+from lakelayers.streaming.source import record_stream, run_to_end, stream_root, table_glob, without_replays
 
 
 class SilverStream:
@@ -30,41 +29,24 @@ class SilverStream:
         self.root = root.rstrip("/")
         self.store = SilverStore(spark, f"{self.root}/store")
 
-    def _write(self, df: DataFrame, name: str, batch: int) -> None:
-        (df.withColumn("batch", F.lit(batch).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(f"{self.root}/{name}"))
-
     def __call__(self, batch_df: DataFrame, epoch: int) -> None:
         batch_df = batch_df.persist()
         try:
             self.store.merge(epoch, batch_df)
         finally:
             batch_df.unpersist()
-        admitted = self.store.silver_batch(epoch)
-        self._write(admitted.groupBy("status").agg(
-            F.count(F.lit(1)).alias("users"), F.sum("age").alias("age_sum"),
-            F.sum("salary").alias("salary_sum"), F.count("salary").alias("salaries")),
-            "status_partials", epoch)
-        d = F.to_date("signup_date", "yyyy-MM-dd")
-        self._write(admitted.where(F.col("status") == "Active")
-                    .groupBy(F.year(d).alias("signup_year"), F.month(d).alias("signup_month"), "salary")
-                    .agg(F.count(F.lit(1)).alias("users"), F.sum("age").alias("age_sum")),
-                    "monthly_partials", epoch)
 
     def status_counts(self) -> DataFrame:
-        p = self.spark.read.parquet(f"{self.root}/status_partials")
-        return (p.groupBy("status").agg(F.sum("users").alias("user_count"),
-                                        F.sum("age_sum").alias("_a"), F.sum("salary_sum").alias("_s"),
-                                        F.sum("salaries").alias("_n"))
-                .select("status", "user_count", (F.col("_a") / F.col("user_count")).alias("avg_age"),
-                        F.try_divide(F.col("_s").cast("double"), F.col("_n")).alias("avg_salary")))
+        return (self.store.silver().groupBy("status")
+                .agg(F.count(F.lit(1)).alias("user_count"), F.avg("age").alias("avg_age"),
+                     F.avg("salary").alias("avg_salary")))
 
     def monthly_active(self) -> DataFrame:
-        p = (self.spark.read.parquet(f"{self.root}/monthly_partials")
-             .groupBy("signup_year", "signup_month", "salary")
-             .agg(F.sum("users").alias("users"), F.sum("age_sum").alias("age_sum")))
-        return monthly_from_histogram(p)
+        d = F.to_date("signup_date", "yyyy-MM-dd")
+        return monthly_from_histogram(
+            self.store.silver().where(F.col("status") == "Active")
+            .groupBy(F.year(d).alias("signup_year"), F.month(d).alias("signup_month"), "salary")
+            .agg(F.count(F.lit(1)).alias("users"), F.sum("age").alias("age_sum")))
 
 
 def monthly_from_histogram(hist: DataFrame) -> DataFrame:
@@ -108,7 +90,7 @@ def run_silver_stream(spark: SparkSession, stream: DataFrame, root: str) -> Silv
 
 
 def _run(spark: SparkSession, tables_dir: str) -> SilverStream:
-    root = lake.new_run_dir(spark, "stream-silver")
+    root = stream_root(spark, "silver", tables_dir)
     schema = bronze_source.landed_rows(spark, tables_dir).schema
     return run_silver_stream(spark, record_stream(spark, table_glob(tables_dir, "user_records"), schema), root)
 

@@ -16,6 +16,8 @@ seen so far from batch to batch, so lateness is the same at any batch size.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,6 +66,11 @@ def _hour(c: str) -> F.Column:
     return F.date_trunc("hour", F.col(c)).cast("timestamp_ntz")
 
 
+def _zoneless(t: datetime) -> F.Column:
+    """A time without zone as a literal, whatever zone the driver is in."""
+    return F.lit(t.isoformat(" ")).cast("timestamp_ntz")
+
+
 def _overwrite_batch(df: DataFrame, path: str, batch: int) -> None:
     (df.withColumn("batch", F.lit(batch).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
@@ -140,7 +147,7 @@ class ExportWindows:
         prior = seen.where(F.col("batch") < epoch).agg(F.max("max_exported")).first()[0]
         rows = batch_df.select("row_id", "exported_at")
         marked = prefix_max_before(rows, "row_id", "exported_at", "_max_before")
-        best = F.greatest(F.col("_max_before"), F.lit(prior).cast("timestamp_ntz")) if prior else F.col("_max_before")
+        best = F.greatest(F.col("_max_before"), _zoneless(prior)) if prior else F.col("_max_before")
         kept = marked.where(F.col("exported_at").isNotNull()
                             & ~F.coalesce(F.col("exported_at") < best - F.expr(LATENESS), F.lit(False)))
         _overwrite_batch(kept.groupBy(_hour("exported_at").alias("window_start"))
@@ -150,7 +157,7 @@ class ExportWindows:
         _overwrite_batch(self.spark.createDataFrame([(latest,)], "max_exported timestamp_ntz"),
                          f"{self.root}/state", epoch)
         if latest is not None:
-            self._emit(epoch, F.lit(latest).cast("timestamp_ntz") - F.expr(LATENESS))
+            self._emit(epoch, _zoneless(latest) - F.expr(LATENESS))
 
     def _emit(self, epoch: int, watermark) -> None:
         done = self._read("final", "window_start timestamp_ntz, window_end timestamp_ntz, rows bigint, batch bigint")

@@ -118,8 +118,6 @@ def test_date_rule_matches_python(spark, values):
 def test_csv_round_trip_keeps_generated_text(spark, tmp_path_factory, values):
     from lakelayers.plans import synthetic
     from lakelayers.sources.bronze import DATA_COLUMNS
-    from lakelayers.sources.lake import NULL_MARKER
-    values = [None if v == NULL_MARKER else v for v in values]  # the marker text itself is reserved
     rows = [(i, 1, *[values[(i + k) % len(values)] for k in range(len(DATA_COLUMNS))]) for i in range(len(values))]
     schema = "row_id bigint, file_id bigint, " + ", ".join(f"{c} string" for c in DATA_COLUMNS)
     df = spark.createDataFrame(rows, schema)
