@@ -78,30 +78,33 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for start in range(0, batch.num_rows, 256):
             for piece in batch.column(0).slice(start, 256).to_pylist():
-                if head is None:
+                if head is not None:
+                    part = piece.encode()
+                    missing -= len(part) + (len(END) if block else 0)
+                    block.append(part)
+                    if missing > 0:
+                        continue
+                    rows.append(_row(head, END.encode().join(block)[:int(head["Content-Length"])]))
+                    head = None
+                    # A block that ends in a line break moves the separator forward: the next headers are in the same piece.
+                    piece = part[len(part) + missing + len(END):].decode() if missing else ""
+                if piece:
                     head = dict(line.split(": ", 1) for line in piece.split("\r\n")[1:])
                     block, missing = [], int(head["Content-Length"])
-                    continue
-                part = piece.encode()
-                missing -= len(part) + (len(END) if block else 0)
-                block.append(part)
-                if missing <= 0:
-                    rows.append(_row(head, block))
-                    head = None
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
     if head is not None:
         raise ValueError(f"an archive ends inside record {head.get('WARC-Record-ID')}")
 
 
-def _row(head: dict[str, str], block: list[bytes]) -> dict:
+def _row(head: dict[str, str], block: bytes) -> dict:
     def page(urn: str | None) -> int | None:
         number = (urn or "").removeprefix("<urn:page:").removesuffix(">")
         return int(number) if number not in ("", "none") else None
 
-    payload = END.encode().join(block[1:])
+    http, _, payload = block.partition(END.encode())
     is_revisit = head["WARC-Type"] == "revisit"
-    length = int(block[0].decode().rpartition("Content-Length: ")[2]) if is_revisit else len(payload)
+    length = int(http.decode().rpartition("Content-Length: ")[2]) if is_revisit else len(payload)
     digest = head["WARC-Payload-Digest"].removeprefix("sha1:") if is_revisit else hashlib.sha1(payload).hexdigest()
     return {"page_id": page(head["WARC-Record-ID"]), "payload_bytes": length, "payload_digest": digest,
             "record_type": head["WARC-Type"], "refers_to": page(head.get("WARC-Refers-To"))}

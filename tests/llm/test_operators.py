@@ -113,6 +113,7 @@ def test_toxicity_separates_held_out_texts(spark):
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     end = warc.END
     html = ["a" * 1200, "a" * 1200, "a" * 1200, "small", "small", None, "", end, f"{end}x{end}", "é" * 600 + end, "é" * 600 + end]
+    html += ["line\r\n", "\r\n", "\r", "\r\n\r", f"{end}\r\n"]     # a line break before the separator
     pages = spark.createDataFrame([(i, "http://x.example/a b\r\nc" if i % 2 else None, h) for i, h in enumerate(html)],
                                   "page_id long, url string, html string")
     warc.write_archives(pages, str(tmp_path / "archives"))
