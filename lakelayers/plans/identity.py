@@ -56,8 +56,3 @@ def identity_resolved_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = bronze_source.landed_rows(spark, tables_dir)
     kept = silver_plan.clean(bronze_source.with_replays(landed), keep_source=True)
     return resolved_per_year(kept, clusters(bronze_source.ingest(landed)))
-
-
-def person_match_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from lakelayers.plans.matching import match_model_report
-    return match_model_report(spark, bronze_source.bronze_ingest(spark, tables_dir))

@@ -121,24 +121,6 @@ def test_approximate_reports_are_within_bounds(spark, tables_dir):
             assert abs(shares[r["status"]] - r["count"] / n) <= 0.005
 
 
-def test_matcher_beats_the_majority_answer_on_held_out_pairs(spark, tables_dir):
-    from lakelayers.plans import matching
-    report = {r["metric"]: r["value"] for r in
-              matching.match_model_report(spark, bronze_source.bronze_ingest(spark, tables_dir)).collect()}
-    majority = max(report["test_match_rate"], 1 - report["test_match_rate"])
-    assert report["test_pairs"] > 1000
-    assert report["test_accuracy"] > majority
-    assert report["test_precision"] > 0.9 and report["test_recall"] > 0.5
-
-
-def test_small_blocks_bound_the_neighbourhoods(spark, small_dir, monkeypatch):
-    from lakelayers.plans import matching
-    monkeypatch.setattr(matching, "BLOCK_ROWS", 3)
-    pairs = matching.candidate_pairs(bronze_source.bronze_ingest(spark, small_dir))
-    per_row = pairs.groupBy("left_id").count().agg(F.max("count")).first()[0]
-    assert per_row <= matching.NEIGHBOURS
-
-
 def test_forecast_is_the_least_squares_line(spark):
     import numpy as np
     from lakelayers.plans import forecast
