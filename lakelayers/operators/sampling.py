@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 SPAN = 1 << 53          # draws are integers in [0, SPAN)
 BUCKETS = 4096          # histogram width per narrowing level
 RANK_LIMIT = 200_000    # rows ranked directly once the cut-off bucket is this small
-NUMBER_BUCKET = 50_000  # target rows per bucket when numbering rows consecutively
+NUMBER_BUCKET = 1_000_000  # target rows per bucket when numbering rows consecutively
 
 
 def draw(seed: int, tag: str, *keys: Column | str) -> Column:
@@ -34,18 +34,19 @@ def uniform(seed: int, tag: str, *keys: Column | str) -> Column:
 
 
 def smallest_k(df: DataFrame, k: int, u: str, key: str) -> DataFrame:
-    """Exactly the ``min(k, n)`` rows with the smallest ``(u, key)``.
+    """Exactly the ``min(k, n)`` rows with the smallest ``(u, key)``, as a plain filter of ``df``.
 
     ``u`` holds integer draws in [0, 2^53); with uniform draws every k-subset is
-    equally likely.
+    equally likely. ``key`` is unique. Only these two columns are read to find the cut-off.
     """
     if k <= 0:
         return df.limit(0)
+    drawn = df.select(u, key)
     lo, hi, below = 0, SPAN, 0
     while True:
         width = max(1, -(-(hi - lo) // BUCKETS))
         bucket = F.floor((F.col(u) - F.lit(lo)) / F.lit(width)).cast("bigint")
-        hist = (df.where((F.col(u) >= lo) & (F.col(u) < hi))
+        hist = (drawn.where((F.col(u) >= lo) & (F.col(u) < hi))
                 .groupBy(bucket.alias("b")).count().orderBy("b").collect())
         total = below + sum(r["count"] for r in hist)
         if total <= k:
@@ -59,18 +60,15 @@ def smallest_k(df: DataFrame, k: int, u: str, key: str) -> DataFrame:
         lo, hi, below = lo + cut * width, min(hi, lo + (cut + 1) * width), cum
         if inside <= RANK_LIMIT or width == 1:
             break
-    need = k - below
-    edge = (df.where((F.col(u) >= lo) & (F.col(u) < hi))
-            .withColumn("_r", F.row_number().over(Window.orderBy(u, key)))
-            .where(F.col("_r") <= need).drop("_r"))
-    return df.where(F.col(u) < lo).unionByName(edge)
+    last = drawn.where((F.col(u) >= lo) & (F.col(u) < hi)).orderBy(u, key).offset(k - below - 1).first()
+    return df.where((F.col(u) < last[u]) | ((F.col(u) == last[u]) & (F.col(key) <= F.lit(last[key]))))
 
 
 def number_rows(df: DataFrame, u: str, key: str, start: int = 0) -> DataFrame:
     """Add ``_n``: consecutive numbers ``start..`` in ``(u, key)`` order.
 
     Rows are cut into ranges of ``u`` of about ``NUMBER_BUCKET`` rows; the
-    per-range counts (one row per range, bounded by construction) give each
+    per-range counts (one row for each million rows) give each
     range its offset, and rows are ranked inside their range only.
     """
     stats = df.agg(F.count(F.lit(1)).alias("n"), F.max(u).alias("top")).first()
@@ -84,6 +82,6 @@ def number_rows(df: DataFrame, u: str, key: str, start: int = 0) -> DataFrame:
                    Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
                .select("_b", F.coalesce("_off", F.lit(0)).alias("_off")))
     inner = F.row_number().over(Window.partitionBy("_b").orderBy(u, key)) - 1
-    return (ranged.join(F.broadcast(offsets), "_b")
+    return (ranged.join(offsets, "_b")
             .withColumn("_n", (F.col("_off") + inner + F.lit(start)).cast("bigint"))
             .drop("_b", "_off"))

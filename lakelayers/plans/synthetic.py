@@ -29,6 +29,7 @@ from lakelayers.sources import lake
 from lakelayers.sources.bronze import DATA_COLUMNS
 
 CHUNK = 100_000
+TASK_ROWS = 1_000_000   # rows that one task generates at most, once there are over a thousand tasks
 
 # Word lists for generated people and places (invented for this generator).
 FIRST_NAMES = (
@@ -144,9 +145,10 @@ def gen_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _row_ids(spark: SparkSession, request_id: int, count: int, offset: int) -> DataFrame:
     """Row ids offset..offset+count-1, generated chunk by chunk across tasks."""
     chunks = max(1, -(-count // CHUNK))
+    tasks = min(chunks, max(1024, count // TASK_ROWS))
     ids = F.sequence(F.col("c") * CHUNK + offset,
                      F.least(F.col("c") * CHUNK + CHUNK, F.lit(count)) + offset - 1)
-    return (spark.range(chunks, numPartitions=max(1, min(chunks, 1024))).withColumnRenamed("id", "c")
+    return (spark.range(chunks, numPartitions=tasks).withColumnRenamed("id", "c")
             .select(F.lit(request_id).cast("bigint").alias("request_id"), F.explode(ids).alias("row_id")))
 
 
@@ -169,25 +171,30 @@ def generate(spark: SparkSession, request_id: int, n: int, d: int, seed: int, as
 
 
 def generate_requests(spark: SparkSession, requests: DataFrame, out_path: str) -> DataFrame:
-    """Generate every valid request and write one CSV folder per request (``request_id=<id>``).
+    """Generate every valid request and write its CSV files under ``request_id=<id>/file_name=<name>``.
+
+    Names may repeat or be missing; the request id keeps files apart. Rejected requests are
+    written with their reason, as Parquet, to ``<out_path>_rejected``.
 
     The request table is control input of a few rows; each request becomes its
     own distributed generation, and all requests are written in one job.
     Returns the rows read back from the written CSV.
     """
     checked = requests.join(request_checks(requests), "request_id")
+    lake.write_parquet(checked.where(~F.col("valid")).drop("valid"), f"{out_path}_rejected")
     plans = []
     for r in checked.where("valid").orderBy("request_id").collect():
         seed = r["random_key"] if r["random_key"] is not None else random.SystemRandom().getrandbits(31)
         plans.append(generate(spark, r["request_id"], int(r["num_records"]),
-                              int(r["num_duplicates"] or 0), seed, r["as_of"]))
+                              int(r["num_duplicates"] or 0), seed, r["as_of"])
+                     .withColumn("file_name", F.lit(r["file_name"]).cast("string")))
     if not plans:
         return spark.createDataFrame([], "request_id bigint, row_id bigint, " +
                                      ", ".join(f"{c} string" for c in DATA_COLUMNS))
     out = plans[0]
     for p in plans[1:]:
         out = out.unionByName(p)
-    (out.write.mode("overwrite").partitionBy("request_id").options(**lake.CSV_WRITE_OPTIONS)
+    (out.write.mode("overwrite").partitionBy("request_id", "file_name").options(**lake.CSV_WRITE_OPTIONS)
      .option("maxRecordsPerFile", 1_000_000).csv(out_path))
     back = lake.read_csv_text(spark, out_path)
     return back.select(F.col("request_id").cast("bigint"), F.col("row_id").cast("bigint"), *DATA_COLUMNS)
@@ -200,7 +207,7 @@ def bronze_generate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample(bronze: DataFrame, k: int = 1000, seed: int = 7) -> DataFrame:
     """Exactly ``min(k, n)`` distinct rows, uniformly at random, reproducibly for ``seed``."""
-    drawn = lake.stored(bronze.withColumn("_u", draw(seed, "sample", "row_id")), "sample-input")
+    drawn = bronze.withColumn("_u", draw(seed, "sample", "row_id"))
     return smallest_k(drawn, k, "_u", "row_id").drop("_u")
 
 
@@ -216,7 +223,6 @@ def add_copies(bronze: DataFrame, k: int | None = None, seed: int = 11) -> DataF
     distinct for distinct originals and larger than every input id, with no
     ranking step.
     """
-    bronze = lake.stored(bronze.select("row_id", *DATA_COLUMNS), "copies-input")
     stats = bronze.agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("lo"),
                        F.max("row_id").alias("hi")).first()
     n = stats["n"]

@@ -3,8 +3,7 @@
 A row's watermark is the largest ``exported_at`` among rows that arrived
 before it (smaller ``row_id``) minus one hour; rows exported before their
 watermark are late. ``late_rows`` computes this as a distributed prefix
-maximum: rows are cut into ``row_id`` ranges of similar size (bounds from
-approximate quantiles), each range gets the maximum of all earlier ranges
+maximum: rows are cut into equal ``row_id`` ranges, each range gets the maximum of all earlier ranges
 from a table of one row per range, and a window inside the range adds the
 rows before it. No step orders the whole table in one task.
 
@@ -30,25 +29,21 @@ ROWS_PER_RANGE = 1_000_000
 
 
 def prefix_max_before(df: DataFrame, order: str, value: str, out: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """Add ``out``: the maximum of ``value`` over rows with a strictly smaller ``order``."""
-    n = df.count()
-    ranges = max(1, -(-n // rows_per_range))
-    bounds = df.approxQuantile(order, [i / ranges for i in range(1, ranges)], 0.001) if ranges > 1 else []
-    edges = F.array(*[F.lit(int(b)) for b in sorted(set(bounds))]) if bounds else F.array().cast("array<bigint>")
-    ranged = df.withColumn("_range", F.size(F.filter(edges, lambda b: b <= F.col(order))))
+    """Add ``out``: the maximum of ``value`` over rows with a strictly smaller ``order``, a running whole number."""
+    ranged = df.withColumn("_range", F.floor(F.col(order) / rows_per_range))
     per_range = ranged.groupBy("_range").agg(F.max(value).alias("_m"))
     earlier = (per_range.withColumn("_before", F.max("_m").over(
         Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).select("_range", "_before"))
     inside = F.max(value).over(Window.partitionBy("_range").orderBy(order)
                                .rangeBetween(Window.unboundedPreceding, -1))
-    return (ranged.join(F.broadcast(earlier), "_range")
+    return (ranged.join(earlier, "_range")
             .withColumn(out, F.greatest(F.col("_before"), inside))
             .drop("_range", "_before"))
 
 
 def late_rows(bronze: DataFrame) -> DataFrame:
     """Rows exported earlier than their watermark, with the watermark and the lateness in seconds."""
-    # Stored once: the prefix maximum reads its input three times (count, quantiles, windows).
+    # Stored once: the prefix maximum reads its input twice.
     rows = lake.stored(bronze.select("row_id", "exported_at").dropDuplicates(["row_id"]), "late-rows-input")
     marked = prefix_max_before(rows, "row_id", "exported_at", "_max_before")
     wm = F.col("_max_before") - F.expr(LATENESS)

@@ -110,3 +110,21 @@ def test_defect_and_status_rates(spark):
     assert abs(rate(F.col("name").isNull()) - 0.03) < 0.01
     assert abs(rate(F.col("phone") == "5551234567") - 0.2) < 0.01
     assert abs(rate(F.col("signup_date") == "4/3/2021") - 0.1) < 0.01
+
+
+def test_samples_are_filters_of_their_source(spark, small_dir):
+    from lakelayers.sources import bronze as bronze_source
+    landed = bronze_source.landed_rows(spark, small_dir)
+    files = set(landed.inputFiles())
+    assert set(synthetic.sample(bronze_source.ingest(landed), 50).inputFiles()) == files
+    assert set(synthetic.add_copies(bronze_source.ingest(landed), 50).inputFiles()) == files
+
+
+def test_requests_name_their_files_and_rejects_keep_a_reason(spark, tmp_path):
+    day = dt.date(2025, 8, 31)
+    requests = spark.createDataFrame([(1, "users/a b", 5, 2, 3, day), (2, "users/a b", 4, None, 3, day), (3, None, 3, 0, None, day), (4, "bad", 0, 0, 1, day)],
+                                     "request_id long, file_name string, num_records long, num_duplicates long, random_key long, as_of date")
+    got = synthetic.generate_requests(spark, requests, str(tmp_path / "out"))
+    assert {r["request_id"]: r["count"] for r in got.groupBy("request_id").count().collect()} == {1: 7, 2: 4, 3: 3}
+    assert len(list((tmp_path / "out" / "request_id=1").iterdir())) == 1
+    assert [(r["request_id"], r["reason"]) for r in spark.read.parquet(str(tmp_path / "out_rejected")).collect()] == [(4, "num_records")]

@@ -79,3 +79,11 @@ def test_export_windows_do_not_depend_on_batch_size(spark, small_dir, tmp_path):
     kept = (bronze_source.bronze_ingest(spark, small_dir).join(late, "row_id", "left_anti")
             .where(F.col("exported_at").isNotNull()))
     assert sum(r[2] for r in results[0]) == kept.count()
+
+
+def test_prefix_maximum_over_many_ranges_equals_a_running_maximum(spark):
+    from lakelayers.streaming.windows import prefix_max_before
+    values = [(i * 7 % 101 if i % 5 else None) for i in range(300)]
+    df = spark.createDataFrame([(i * 3, v) for i, v in enumerate(values)], "row_id long, v long").repartition(5)
+    got = {r["row_id"] // 3: r["m"] for r in prefix_max_before(df, "row_id", "v", "m", rows_per_range=20).collect()}
+    assert got == {i: max((v for v in values[:i] if v is not None), default=None) for i in range(300)}
