@@ -22,6 +22,15 @@ def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
     return gold.refresh(spark, stored, f"{root.rstrip('/')}/gold")
 
 
+def silver_from_csv(spark: SparkSession, prefix: str, root: str) -> DataFrame:
+    """Clean all CSV files under ``prefix`` into the silver table under ``root``, replacing it, and return it.
+
+    Files arrive in the order of their paths, so dated folders or names decide which row of an email is the first.
+    """
+    bronze = bronze_source.read_bronze_csv(spark, prefix)
+    return silver.publish(spark, silver.clean(bronze), lake.table_path(root, "silver", SILVER_TABLE))
+
+
 def refresh_lake(spark: SparkSession, landed: DataFrame, root: str) -> DataFrame:
     """Bronze landed rows to silver to gold under ``root``.
 

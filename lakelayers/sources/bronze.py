@@ -54,6 +54,9 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_bronze_csv(spark: SparkSession, path: str) -> DataFrame:
     """Bronze CSV files without a ``row_id``: text columns, null words as null, arrival order added.
 
+    All files at any depth under ``path`` are read. They need the same header; another one stops the read, as its
+    values would land in the wrong columns.
+
     Arrival order is file order: file path, then the split's start in the file,
     then the position inside the split. ``monotonically_increasing_id`` numbers
     rows consecutively inside a task, so a row's position in its split is its id
@@ -61,10 +64,10 @@ def read_bronze_csv(spark: SparkSession, path: str) -> DataFrame:
     gives each split its offset, and ``row_id`` = offset + position is the same
     at any split size or file count.
     """
-    from lakelayers.sources.lake import read_csv_text
+    from lakelayers.sources.lake import read_prefix
     from pyspark.sql import Window
 
-    raw = (read_csv_text(spark, path, report=True)
+    raw = (read_prefix(spark, path, nullValue="", enforceSchema="false")
            .withColumns({"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start"),
                          "_mono": F.monotonically_increasing_id()}))
     splits = (raw.groupBy("_file", "_start")

@@ -5,9 +5,10 @@ Files written here are made up for the tests.
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from lakelayers.plans import silver
+from lakelayers.plans import refresh, silver
 from lakelayers.sources import bronze as bronze_source
 from lakelayers.sources import lake
 
@@ -49,3 +50,19 @@ def test_arrival_order_is_file_order_at_any_split_size(spark, tmp_path):
         hot = silver.clean(df).where(F.col("email") == "hot@x.com").first()
         results.append(hot["name"])
     assert results == ["P0", "P0"]
+
+
+def test_files_with_other_headers_stop_the_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(HEADER + _row(1, "a@x.com"))
+    (tmp_path / "b.csv").write_text(HEADER.replace("name,email", "email,name") + _row(2, "b@x.com"))
+    with pytest.raises(Exception, match="header"):
+        bronze_source.read_bronze_csv(spark, str(tmp_path)).collect()
+
+
+def test_silver_from_dated_folders_takes_the_first_file(spark, tmp_path):
+    for day, number in (("02", 1), ("01", 2)):
+        (tmp_path / "in" / day).mkdir(parents=True)
+        (tmp_path / "in" / day / "users.csv").write_text(HEADER + f'"P, {number}\n",a@x.com,5551234567,30,,"1 ""Main"" St",2021-01-02,active\n')
+    found = refresh.silver_from_csv(spark, str(tmp_path / "in"), str(tmp_path / "lake"))
+    assert [tuple(r) for r in found.collect()] == [
+        ("P, 2", "a@x.com", "(555) 123-4567", 30, None, '1 "Main" St', "2021-01-02", "Active")]
