@@ -150,19 +150,40 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int(best[-1])
 
 
-def align(a: np.ndarray, b: np.ndarray, runs: list[tuple[int, int, int]]) -> tuple[int, int, int, int, float]:
-    """Begin and end of the passage in both texts, and the part of its words that agree."""
-    (x, y, _), (u, v, n) = runs[0], runs[-1]
-    back, equal = _reach(a[:x][::-1], b[:y][::-1])
-    onward, more = _reach(a[u + n:], b[v + n:])
-    equal += more
-    end, first_end = x, y
+def align(a: np.ndarray, b: np.ndarray, runs: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, float]]:
+    """The passages of a chain: begin and end in both texts, and the part of the words that agree.
+
+    A chain of which too little agrees is parted at the gap that costs it most, and so is each part, so what lies
+    between two passages, or on one side of a passage, takes nothing from them.
+    """
+    equal, lost, ends = [], [], []      # of each run and the gap before it
+    end, first_end = runs[0][:2]
     for s, t, length in runs:
         skip = max(0, end - s, first_end - t)       # runs may overlap at a repeated phrase
-        equal += _common(a[end:s], b[first_end:t]) + max(0, length - skip)
+        common = _common(a[end:s], b[first_end:t])
+        equal.append((common, max(0, length - skip)))
+        lost.append(max(s - end, t - first_end) - common)
         end, first_end = max(end, s + length), max(first_end, t + length)
-    begin, first_begin, end, first_end = x - back, y - back, end + onward, first_end + onward
-    return begin, end, first_begin, first_end, equal / max(1, end - begin, first_end - first_begin)
+        ends.append((end, first_end))
+    found, waiting = [], [(0, len(runs))]
+    while waiting:
+        i, j = waiting.pop()
+        (x, y, _), (end, first_end) = runs[i], ends[j - 1]
+        # Words beyond the neighbouring runs belong to other parts.
+        low, first_low = ends[i - 1] if i else (0, 0)
+        high, first_high = runs[j][:2] if j < len(runs) else (len(a), len(b))
+        back, more = _reach(a[low:x][::-1], b[first_low:y][::-1])
+        onward, still_more = _reach(a[end:high], b[first_end:first_high])
+        same = more + still_more + sum(map(sum, equal[i:j])) - equal[i][0]
+        begin, first_begin, end, first_end = x - back, y - back, end + onward, first_end + onward
+        agreement = same / max(1, end - begin, first_end - first_begin)
+        if agreement >= MIN_AGREEMENT:
+            if end - begin >= MIN_WORDS:
+                found.append((begin, end, first_begin, first_end, agreement))
+        elif j - i > 1 and end - begin >= MIN_WORDS:
+            cut = max(range(i + 1, j), key=lost.__getitem__)
+            waiting += [(cut, j), (i, cut)]
+    return found
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,8 +195,7 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(batch.num_rows):
             at, first_at = column["begin"][i].as_py(), column["first_begin"][i].as_py()
             runs = [(s - at, t - first_at, n) for s, t, n in zip(*(column[c][i].as_py() for c in ("starts", "first_starts", "lengths")), strict=True)]
-            begin, end, first_begin, _, agreement = align(column["words"][i].values.to_numpy(), column["first_words"][i].values.to_numpy(), runs)
-            if end - begin >= MIN_WORDS and agreement >= MIN_AGREEMENT:
+            for begin, end, first_begin, _, agreement in align(column["words"][i].values.to_numpy(), column["first_words"][i].values.to_numpy(), runs):
                 rows.append({"row": column["row"][i].as_py(), "first": column["first"][i].as_py(), "start_word": at + begin,
                              "n_words": end - begin, "first_start_word": first_at + first_begin, "agreement": agreement})
         yield pa.RecordBatch.from_pylist(rows, schema=schema)

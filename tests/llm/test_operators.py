@@ -202,6 +202,17 @@ def test_shared_passages_are_found_and_clean_texts_left_alone(spark):
     assert abs(got[1, 0]["n_words"] - 70) <= 3 and got[5, 4]["n_words"] == 200 and got[5, 4]["agreement"] == 1
 
 
+def test_passages_with_other_text_between_them_are_found(spark):
+    def text(name: str, count: int) -> str:
+        return " ".join(f"{name}{j}" for j in range(count))
+    one, two = text("one", 60), text("two", 60)
+    rows = [(0, f"{one} {two}"), (1, f"{one} {text('new', 60)} {two}"),
+            (2, f"{text('a', 200)} {text('old', 300)} {text('b', 200)}"), (3, f"{text('a', 200)} {text('other', 300)} {text('b', 200)}")]
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r["doc_id"], r["first_doc_id"], r["start_word"], r["n_words"], r["first_start_word"]) for r in got) == [
+        (1, 0, 0, 60, 0), (1, 0, 120, 60, 60), (3, 2, 0, 200, 0), (3, 2, 500, 200, 500)]
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, f"{'w ' * (i % 40 + 1)}", None if i % 5 == 4 else f"s{i % 5}") for i in range(3000)] + [(9000, None, "s0"), (9001, "", "none")]
     sized = queries.with_word_counts(spark.createDataFrame(rows, "doc_id long, text string, source string")
