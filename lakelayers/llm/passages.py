@@ -1,7 +1,9 @@
 """Passages that documents share, with small differences, by chaining common seeds.
 
 Seeds are runs of words, thinned out to the smallest hash of each stretch. Every occurrence of a seed is matched with
-the first document that has it, so a passage in many documents gives one match each and no pairs. The matches
+the first document that has it, so a passage in many documents gives one match each and no pairs. The seeds of one
+passage may have their first occurrences in different documents. So where seeds are shared, every run of ``MIN_WORDS``
+words is also matched with the first document that has all of it. The matches
 of two documents are chained in order: a Fenwick tree holds the best chain that ends before each place, and gaps cost.
 Chains are then aligned word by word, which sets their ends and tells how much of them agrees.
 """
@@ -21,12 +23,22 @@ from lakelayers.sources import lake
 
 SEED_WORDS, STRETCH = 8, 12     # every 19 equal words in a row share a seed
 MIN_WORDS = 50
+LONG_RUN = (5, 5, 2)            # a run of MIN_WORDS words is hashed as two runs of five runs of five words
 MIN_AGREEMENT = 0.7
 GAP_COST = 0.25                 # of a matched word, for each word left out on either side
 SLACK = SEED_WORDS + STRETCH    # words looked at beyond a chain's ends
 PARTS = 64                      # a text that many chains need is read in so many lists of them
 
 
+def _times(found: np.ndarray) -> np.ndarray:
+    """How often each value was there before."""
+    order = np.argsort(found, kind="stable")
+    _, begin, sizes = np.unique(found[order], return_index=True, return_counts=True)
+    time = np.zeros(len(found), np.uint64)
+    time[order] = np.arange(len(found)) - np.repeat(begin, sizes)
+    return time
+
+
 def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The thinned-out seeds of one text and the words at which they begin.
 
@@ -38,11 +50,7 @@ def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     windows = np.lib.stride_tricks.sliding_window_view(every, min(STRETCH, len(every)))
     places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
     found = every[places]
-    order = np.argsort(found, kind="stable")
-    _, begin, sizes = np.unique(found[order], return_index=True, return_counts=True)
-    time = np.zeros(len(found), np.uint64)
-    time[order] = np.arange(len(found)) - np.repeat(begin, sizes)
-    return words.mix(found + time), places
+    return words.mix(found + _times(found)), places
 
 
 def _seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,16 +65,56 @@ def _seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([p.astype(np.int32) for _, p in found], pa.list_(pa.int32()))], [*kept, "seeds", "places"])
 
 
-def chains(places: np.ndarray, first_places: np.ndarray) -> list[list[tuple[int, int, int]]]:
+def long_runs(hashes: np.ndarray) -> np.ndarray:
+    """The hash of every ``MIN_WORDS`` consecutive words; one that the text repeats counts as another each time."""
+    total, step = hashes, 1
+    for size in LONG_RUN:
+        n = max(0, len(total) - (size - 1) * step)
+        joined = np.zeros(n, np.uint64)
+        for j in range(size):
+            joined = joined * words.BASE + total[j * step:j * step + n]
+        total, step = words.mix(joined), step * size
+    return words.mix(total + _times(total))
+
+
+def _stretches(places: np.ndarray) -> list[tuple[int, int]]:
+    """Where runs of ``MIN_WORDS`` words may begin that another text has too, given the places of shared seeds.
+
+    One seed in a row may be missing, since a phrase that the text repeats elsewhere has another seed.
+    """
+    places = np.sort(places)
+    groups = np.split(places, np.flatnonzero(np.diff(places) > 2 * STRETCH) + 1)
+    return [(max(0, int(g[0]) - 2 * STRETCH), int(g[-1]) + SEED_WORDS + 2 * STRETCH) for g in groups if len(g) > 1]
+
+
+def _long_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of ``MIN_WORDS`` words of each text, where it shares seeds."""
+    for batch in batches:
+        for row, data, offsets in words.slices(batch.column("text")):
+            hashes, bounds = words.word_hashes(data, offsets)
+            rows, keys, places = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for i in range(len(offsets) - 1):
+                every = long_runs(hashes[bounds[i]:bounds[i + 1]])
+                for begin, end in _stretches(batch.column("shared")[row + i].values.to_numpy()):
+                    keys.append(every[begin:max(begin, end - MIN_WORDS + 1)])
+                    places.append(begin + np.arange(len(keys[-1])))
+                    rows.append(np.full(len(keys[-1]), batch.column("row")[row + i].as_py()))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(rows)), pa.array(np.concatenate(keys).view(np.int64)),
+                                              pa.array(np.concatenate(places).astype(np.int32))], ["row", "seed", "place"])
+
+
+def chains(places: np.ndarray, first_places: np.ndarray, sizes: np.ndarray) -> list[list[tuple[int, int, int]]]:
     """Best chains of matches, as runs of equal words ``(start, start in the first, length)`` in order in both texts."""
-    order = np.lexsort((first_places, places))
-    a, b = places[order], first_places[order]
     # Matches that overlap on one diagonal are one run.
-    new = np.ones(len(a), bool)
-    new[1:] = (np.diff(a) != np.diff(b)) | (np.diff(a) > SEED_WORDS)
-    begin = np.flatnonzero(new)
-    lengths = (a[np.append(begin[1:], len(a)) - 1] - a[begin] + SEED_WORDS).tolist()
-    a, b = a[begin].tolist(), b[begin].tolist()
+    order = np.lexsort((places, places - first_places))
+    a, b, ends = (x[order].astype(np.int64) for x in (places, first_places, places + sizes))
+    other = np.append(True, np.diff(a - b) != 0)
+    base = np.cumsum(other) * (int(ends.max()) + 1)
+    reached = np.maximum.accumulate(ends + base)
+    begin = np.flatnonzero(other | np.append(True, (a + base)[1:] > reached[:-1]))
+    lengths = (reached - base)[np.append(begin[1:], len(a)) - 1] - a[begin]
+    order = np.lexsort((b[begin], a[begin]))
+    a, b, lengths = a[begin][order].tolist(), b[begin][order].tolist(), lengths[order].tolist()
     if len(a) == 1:
         return [[(a[0], b[0], lengths[0])]]
     ranks = {place: i + 1 for i, place in enumerate(sorted(set(b)))}
@@ -100,9 +148,9 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shortest = MIN_WORDS - 2 * STRETCH
     for batch in batches:
         rows, out = [], [[], [], []]
-        matched = zip(batch.column("places"), batch.column("first_places"), strict=True)
-        for i, (places, first_places) in enumerate(matched):
-            for chain in chains(places.values.to_numpy(), first_places.values.to_numpy()):
+        matched = zip(*(batch.column(c) for c in ("places", "first_places", "sizes")), strict=True)
+        for i, match in enumerate(matched):
+            for chain in chains(*(m.values.to_numpy() for m in match)):
                 if chain[-1][0] + chain[-1][2] - chain[0][0] >= shortest:
                     rows.append(i)
                     for column, values in zip(out, zip(*chain), strict=True):
@@ -201,6 +249,13 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
+def _with_first(found: DataFrame) -> DataFrame:
+    """Of ``row, seed, place``, those whose seed is in several places, with the first row that has it and the place there."""
+    firsts = (found.groupBy("seed").agg(F.min("row").alias("first"), F.min_by("place", "row").alias("first_place"),
+                                        F.count("*").alias("n")).where("n > 1").drop("n"))
+    return found.join(firsts, "seed").select("row", "place", "first", "first_place")
+
+
 def shared_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, start_word, n_words, first_doc_id, first_start_word, agreement`` of passages that an earlier row has too.
 
@@ -210,18 +265,20 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     seeded = docs.select("doc_id", "text", *text_key()).mapInArrow(
         _seeded, "doc_id long, _text_a long, _text_b long, seeds array<long>, places array<int>")
     seeded = lake.stored(seeded.withColumn("row", F.monotonically_increasing_id()), "seeds")
+    known = seeded.select("row", "doc_id", "_text_a", "_text_b")
     found = (seeded.select("row", F.explode(F.arrays_zip("seeds", "places")).alias("s"))
              .select("row", F.col("s.seeds").alias("seed"), F.col("s.places").alias("place")))
-    firsts = (found.groupBy("seed").agg(F.min("row").alias("first"), F.min_by("place", "row").alias("first_place"),
-                                        F.count("*").alias("n")).where("n > 1").drop("n"))
-    matches = (found.join(firsts, "seed").where("row != first").groupBy("row", "first")
-               .agg(F.collect_list(F.struct("place", "first_place")).alias("m")).where(F.size("m") > 1)
-               .select("row", "first", F.col("m.place").alias("places"), F.col("m.first_place").alias("first_places")))
+    short = lake.stored(_with_first(found), "matches")
+    shared = short.groupBy("row").agg(F.collect_list("place").alias("shared")).where(F.size("shared") > 1).join(known, "row")
+    long = (docs.select("text", *text_key()).dropDuplicates(["_text_a", "_text_b"]).join(shared, ["_text_a", "_text_b"])
+            .select("row", "text", "shared").mapInArrow(_long_keys, "row long, seed long, place int"))
+    matches = (short.withColumn("size", F.lit(SEED_WORDS)).unionByName(_with_first(long).withColumn("size", F.lit(MIN_WORDS)))
+               .where("row != first").groupBy("row", "first")
+               .agg(F.collect_list(F.struct("place", "first_place", "size")).alias("m"), F.sum("size").alias("n")).where(F.col("n") > SEED_WORDS)
+               .select("row", "first", F.col("m.place").alias("places"), F.col("m.first_place").alias("first_places"), F.col("m.size").alias("sizes")))
     chained = matches.mapInArrow(_chained, "row long, first long, starts array<int>, first_starts array<int>, lengths array<int>")
     chained = lake.stored(chained.withColumn("chain", F.monotonically_increasing_id()), "chains")
 
-    known = seeded.select("row", "doc_id", "_text_a", "_text_b")
-
     def side(row: str, starts: str, is_first: bool) -> DataFrame:
         reach = F.element_at(starts, -1) + F.element_at("lengths", -1) + SLACK
         wanted = F.struct("chain", F.lit(is_first).alias("is_first"), (F.col(starts)[0] - SLACK).alias("begin"), reach.alias("end"))

@@ -16,7 +16,7 @@ SLICE_BYTES = 1 << 20   # texts are hashed in slices of about this many bytes, s
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -34,7 +34,7 @@ _BYTE[_SPACE] = 0
 
 
 def _powers(n: int) -> np.ndarray:
-    return np.cumprod(np.full(max(n, 1), _BASE, np.uint64), dtype=np.uint64)
+    return np.cumprod(np.full(max(n, 1), BASE, np.uint64), dtype=np.uint64)
 
 
 _POWERS = _powers(256)
@@ -90,7 +90,7 @@ def runs(hashes: np.ndarray, size: int) -> np.ndarray:
     n = len(hashes) - size + 1
     total = np.zeros(max(n, 0), np.uint64)
     for j in range(size if n > 0 else 0):
-        total = total * _BASE + hashes[j:j + n]
+        total = total * BASE + hashes[j:j + n]
     return mix(total)
 
 

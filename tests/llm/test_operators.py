@@ -213,6 +213,14 @@ def test_passages_with_other_text_between_them_are_found(spark):
         (1, 0, 0, 60, 0), (1, 0, 120, 60, 60), (3, 2, 0, 200, 0), (3, 2, 500, 200, 500)]
 
 
+def test_a_passage_whose_halves_are_first_elsewhere_is_found(spark):
+    passage = [f"shared{j}" for j in range(60)]
+    texts = [passage[:30], passage[30:], passage, passage]
+    rows = [(i, " ".join([*(f"a{i}x{j}" for j in range(80)), *t, *(f"b{i}x{j}" for j in range(80))])) for i, t in enumerate(texts)]
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert [tuple(r) for r in got] == [(3, 80, 60, 2, 80, 1.0)]
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, f"{'w ' * (i % 40 + 1)}", None if i % 5 == 4 else f"s{i % 5}") for i in range(3000)] + [(9000, None, "s0"), (9001, "", "none")]
     sized = queries.with_word_counts(spark.createDataFrame(rows, "doc_id long, text string, source string")
