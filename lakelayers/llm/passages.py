@@ -26,8 +26,11 @@ MIN_WORDS = 50
 LONG_RUN = (5, 5, 2)            # a run of MIN_WORDS words is hashed as two runs of five runs of five words
 MIN_AGREEMENT = 0.7
 GAP_COST = 0.25                 # of a matched word, for each word left out on either side
+TEXT = ["_text_a", "_text_b"]
 SLACK = SEED_WORDS + STRETCH    # words looked at beyond a chain's ends
-PARTS = 64                      # a text that many chains need is read in so many lists of them
+LIST_BITS = 10                  # the ranges that chains need of one text are dealt into lists of at most 2 ** 10
+LISTS = 50                      # lists of one text that one task reads, about
+CUT_WORDS = 1 << 20             # words of ranges held at a time
 
 
 def _times(found: np.ndarray) -> np.ndarray:
@@ -62,7 +65,8 @@ def _seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c).slice(row, len(found)) for c in kept),
                  pa.array([s.view(np.int64) for s, _ in found], pa.list_(pa.int64())),
-                 pa.array([p.astype(np.int32) for _, p in found], pa.list_(pa.int32()))], [*kept, "seeds", "places"])
+                 pa.array([p.astype(np.int32) for _, p in found], pa.list_(pa.int32())), pa.array(np.diff(bounds).astype(np.int32))],
+                [*kept, "seeds", "places", "n_words"])
 
 
 def long_runs(hashes: np.ndarray) -> np.ndarray:
@@ -168,12 +172,17 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, bounds = words.word_hashes(data, offsets)
             short = hashes.astype(np.uint32).view(np.int32)
             out: list[list] = [[], [], [], []]
-            for i, wanted in enumerate(batch.column("wanted").slice(row, len(offsets) - 1).to_pylist()):
+            held = 0
+            for i in range(len(offsets) - 1):
                 own = short[bounds[i]:bounds[i + 1]]
-                for w in wanted:
+                for w in batch.column("wanted")[row + i].as_py():
                     begin = max(0, w["begin"])
                     for column, value in zip(out, (w["chain"], w["is_first"], begin, own[begin:w["end"]]), strict=True):
                         column.append(value)
+                    held += len(out[3][-1])
+                    if held >= CUT_WORDS:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(out, schema, strict=True)], schema=schema)
+                        out, held = [[], [], [], []], 0
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(out, schema, strict=True)], schema=schema)
 
 
@@ -259,18 +268,20 @@ def _with_first(found: DataFrame) -> DataFrame:
 def shared_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, start_word, n_words, first_doc_id, first_start_word, agreement`` of passages that an earlier row has too.
 
-    Every passage of at least ``MIN_WORDS`` words is reported for each document but the first that has it. Whole
-    copies are one passage. Null, blank and short texts have none. Rows are told apart even if they repeat an id.
+    Every passage of at least ``MIN_WORDS`` words is reported for each document but the first that has it. A whole
+    copy is one passage, beside those that its text shares with other texts. Null, blank and short texts have none. Rows are told apart even if they repeat an id.
     """
     seeded = docs.select("doc_id", "text", *text_key()).mapInArrow(
-        _seeded, "doc_id long, _text_a long, _text_b long, seeds array<long>, places array<int>")
+        _seeded, "doc_id long, _text_a long, _text_b long, seeds array<long>, places array<int>, n_words int")
     seeded = lake.stored(seeded.withColumn("row", F.monotonically_increasing_id()), "seeds")
     known = seeded.select("row", "doc_id", "_text_a", "_text_b")
-    found = (seeded.select("row", F.explode(F.arrays_zip("seeds", "places")).alias("s"))
+    # Copies are set aside: each text is compared once, as its first row.
+    texts = lake.stored(known.groupBy(*TEXT).agg(F.min("row").alias("row"), F.count("*").alias("copies")), "texts")
+    found = (seeded.join(texts.select("row"), "row").select("row", F.explode(F.arrays_zip("seeds", "places")).alias("s"))
              .select("row", F.col("s.seeds").alias("seed"), F.col("s.places").alias("place")))
     short = lake.stored(_with_first(found), "matches")
-    shared = short.groupBy("row").agg(F.collect_list("place").alias("shared")).where(F.size("shared") > 1).join(known, "row")
-    long = (docs.select("text", *text_key()).dropDuplicates(["_text_a", "_text_b"]).join(shared, ["_text_a", "_text_b"])
+    shared = short.groupBy("row").agg(F.collect_list("place").alias("shared")).where(F.size("shared") > 1).join(texts, "row")
+    long = (docs.select("text", *text_key()).dropDuplicates(TEXT).join(shared, TEXT)
             .select("row", "text", "shared").mapInArrow(_long_keys, "row long, seed long, place int"))
     matches = (short.withColumn("size", F.lit(SEED_WORDS)).unionByName(_with_first(long).withColumn("size", F.lit(MIN_WORDS)))
                .where("row != first").groupBy("row", "first")
@@ -282,15 +293,25 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     def side(row: str, starts: str, is_first: bool) -> DataFrame:
         reach = F.element_at(starts, -1) + F.element_at("lengths", -1) + SLACK
         wanted = F.struct("chain", F.lit(is_first).alias("is_first"), (F.col(starts)[0] - SLACK).alias("begin"), reach.alias("end"))
-        return chained.select(F.col(row).alias("row"), "chain", wanted.alias("wanted")).join(known, "row")
+        return chained.select(F.col(row).alias("row"), "chain", wanted.alias("wanted")).join(texts, "row")
     sides = side("row", "starts", False).unionByName(side("first", "first_starts", True))
-    lists = (sides.groupBy("_text_a", "_text_b", F.pmod("chain", F.lit(PARTS)).alias("part")).agg(F.collect_list("wanted").alias("wanted")))
-    texts = docs.select("text", *text_key()).join(lists.select("_text_a", "_text_b").distinct(), ["_text_a", "_text_b"]).dropDuplicates(["_text_a", "_text_b"])
-    cut = lake.stored(texts.join(lists, ["_text_a", "_text_b"]).select("text", "wanted")
+    lists = sides.groupBy(*TEXT, F.shiftright("chain", LIST_BITS).alias("part")).agg(F.collect_list("wanted").alias("wanted"))
+    lists = lake.stored(lists, "ranges")
+    # A text with many lists is read by several tasks.
+    tasks = lists.groupBy(*TEXT).agg(F.ceil(F.count("*") / LISTS).alias("tasks"))
+    dealt = lists.join(tasks, TEXT).withColumn("task", F.pmod(F.xxhash64("part"), "tasks")).drop("part", "tasks")
+    read = (docs.select("text", *text_key()).dropDuplicates(TEXT).join(tasks, TEXT)
+            .withColumn("task", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1))).drop("tasks"))
+    cut = lake.stored(read.join(dealt, [*TEXT, "task"]).select("text", "wanted")
                       .mapInArrow(_cut, "chain long, is_first boolean, begin int, words array<int>"), "cuts")
     first = cut.where("is_first").select("chain", F.col("begin").alias("first_begin"), F.col("words").alias("first_words"))
     both = chained.join(cut.where("not is_first").drop("is_first"), "chain").join(first, "chain")
     aligned = both.mapInArrow(_aligned, "row long, first long, start_word int, n_words int, first_start_word int, agreement double")
-    ids = known.select("row", "doc_id")
-    return (aligned.join(ids, "row").join(ids.select(F.col("row").alias("first"), F.col("doc_id").alias("first_doc_id")), "first")
-            .select("doc_id", "start_word", "n_words", "first_doc_id", "first_start_word", "agreement"))
+    # Every copy has the passages of its text, and all but the first are a passage as a whole.
+    whole = (seeded.select("row", *TEXT, "n_words")
+             .where(F.col("n_words") >= MIN_WORDS).join(texts.where("copies > 1").withColumnRenamed("row", "first"), TEXT).where("row != first")
+             .select("row", "first", F.lit(0).alias("start_word"), "n_words", F.lit(0).alias("first_start_word"), F.lit(1.0).alias("agreement")))
+    first_id = seeded.select(F.col("row").alias("first"), F.col("doc_id").alias("first_doc_id"))
+    columns = ["doc_id", "start_word", "n_words", "first_doc_id", "first_start_word", "agreement"]
+    shared_parts = aligned.join(texts, "row").drop("row").join(known, TEXT).join(first_id, "first").select(columns)
+    return shared_parts.unionByName(whole.join(known.select("row", "doc_id"), "row").join(first_id, "first").select(columns))

@@ -221,6 +221,17 @@ def test_a_passage_whose_halves_are_first_elsewhere_is_found(spark):
     assert [tuple(r) for r in got] == [(3, 80, 60, 2, 80, 1.0)]
 
 
+def test_copies_of_a_text_are_compared_once(spark, monkeypatch):
+    passage, rest = ([f"{name}{j}" for j in range(60)] for name in ("shared", "rest"))
+    rows = [(0, " ".join(passage)), *((i, " ".join(passage + rest)) for i in range(1, 41))]
+    stored, kept = passages.lake.stored, {}
+    monkeypatch.setattr(passages.lake, "stored", lambda df, kind: kept.setdefault(kind, stored(df, kind)))
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    want = [(i, 0, 60, 0) for i in range(1, 41)] + [(i, 0, 120, 1) for i in range(2, 41)]
+    assert sorted((r["doc_id"], r["start_word"], r["n_words"], r["first_doc_id"]) for r in got) == sorted(want)
+    assert kept["cuts"].count() == 2
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, f"{'w ' * (i % 40 + 1)}", None if i % 5 == 4 else f"s{i % 5}") for i in range(3000)] + [(9000, None, "s0"), (9001, "", "none")]
     sized = queries.with_word_counts(spark.createDataFrame(rows, "doc_id long, text string, source string")
