@@ -85,11 +85,24 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def calibrate(tree: Tree, sample: np.ndarray, k: int, recall: float) -> int:
-    """The fewest leaves to visit at which sampled queries find ``recall`` of their true nearest in the sample."""
+def fit(sample: np.ndarray, k: int, recall: float) -> tuple[Tree, int]:
+    """A tree, and the fewest leaves to visit at which held-out queries find ``recall`` of their true nearest in the sample.
+
+    The queries are drawn from the whole sample and take no part in growing the tree, unless the sample is very small.
+    """
+    draws = np.random.default_rng(5)
+    order = draws.permutation(len(sample))
+    held = min(CALIBRATION_QUERIES, len(sample) // 4)
+    tree = Tree()
+    tree.grow(sample[np.sort(order[held:])], draws)
+    return tree, calibrate(tree, sample, order[:held] if held else order, k, recall)
+
+
+def calibrate(tree: Tree, sample: np.ndarray, queries: np.ndarray, k: int, recall: float) -> int:
+    """The fewest leaves to visit at which the given rows of the sample find ``recall`` of their true nearest in it."""
     leaf = tree.assign(sample)
     ranks = []
-    for i in range(min(CALIBRATION_QUERIES, len(sample))):
+    for i in queries.tolist():
         nearness = sample @ sample[i]
         nearness[i] = -2
         order = {node: at for at, node in enumerate(tree.walk(sample[i]))}
@@ -119,9 +132,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = RE
     drawn = rows.where(F.pmod(F.xxhash64("vec_id", F.lit(3)), F.lit(1_000_000)) < int(share * 1_000_000))
     sample = drawn.select("vec_id", "embedding").toArrow().sort_by("vec_id")
     sample = _unit(_matrix(sample.column("embedding"))) if len(sample) else np.ones((1, length["n"]))
-    tree = Tree()
-    tree.grow(sample, np.random.default_rng(5))
-    visits = calibrate(tree, sample, k, recall)
+    tree, visits = fit(sample, k, recall)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -95,6 +95,22 @@ def test_nearest_vectors_reach_the_recall(spark):
     assert vector_search.nearest(few.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_vectors_that_begin_with_copies_keep_the_recall(spark):
+    draws = np.random.default_rng(6)
+    vectors = np.concatenate([np.tile(draws.normal(size=(1, 16)), (400, 1)), draws.normal(size=(1600, 16))])
+    frame = spark.createDataFrame([*enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    got = defaultdict(set)
+    for r in vector_search.nearest(frame, (F.col("vec_id") >= 400) & (F.col("vec_id") % 10 == 0)).collect():
+        got[r["query_id"]].add(r["vec_id"])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = 0
+    for i in range(400, 2000, 10):
+        near = unit @ unit[i]
+        near[i] = -2
+        found += int((near[list(got[i])] >= np.sort(near)[-5] - 1e-9).sum())
+    assert found / (5 * 160) >= 0.9
+
+
 def test_toxicity_separates_held_out_texts(spark):
     texts = made_up_texts(5, 400)
     toxic = [i % 4 == 0 for i in range(len(texts))]
