@@ -12,6 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A record of a known layout is read whole, whatever the length of its texts, or stops the job.
+READING = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+LARGE_SHAPE = 1 << 24       # characters without the texts, from which a record that cannot be read stops the job
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 TURNS = "array<struct<role:string,text:string>>"
 
 
@@ -51,17 +55,24 @@ LAYOUTS = (
 
 
 def fingerprint(record: Column) -> Column:
-    """A hash of the nested field names of a JSON text, whatever their order and types; null if it is no JSON."""
-    shape = F.schema_of_variant(F.try_parse_json(record))
+    """A hash of the nested field names of a JSON text, whatever their order and types; null if it is no JSON.
+
+    Texts are blanked first, since their length is limited where a record's shape is read.
+    """
+    blanked = F.regexp_replace(record, rf'(?s)({_STRING}\s*+:)|(?=(")){_STRING}', "$1$2$2")
+    parsed = F.when(F.length(blanked) > LARGE_SHAPE, F.parse_json(blanked)).otherwise(F.try_parse_json(blanked))
+    shape = F.schema_of_variant(parsed)
     return F.xxhash64(F.regexp_replace(shape, r": [A-Z]+(\([0-9, ]+\))?(?=[,>])", ""))
 
 
 def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Add ``layout`` and ``turns`` (role and text; a null one is empty). Both are null for a layout not listed."""
-    read = records.withColumns({"_shape": fingerprint(F.col(record)), "r": F.from_json(record, FIELDS)})
+    shapes = [fingerprint(F.lit(known.sample)) for known in layouts]
+    read = records.withColumn("_shape", fingerprint(F.col(record)))
+    read = read.withColumn("r", F.when(F.col("_shape").isin(shapes), F.from_json(record, FIELDS, READING)))
     layout, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
-    for known in reversed(layouts):
-        found = F.col("_shape") == fingerprint(F.lit(known.sample))
+    for known, shape in reversed([*zip(layouts, shapes, strict=True)]):
+        found = F.col("_shape") == shape
         layout = F.when(found, known.name).otherwise(layout)
         turns = F.when(found, F.expr(known.turns).cast(TURNS)).otherwise(turns)
     filled = F.transform(turns, lambda t: F.struct(F.coalesce(t.role, F.lit("")).alias("role"),

@@ -155,6 +155,13 @@ def test_chat_layouts_become_turns_and_read_back(spark):
             assert row["turns"][0]["text"] == odd and row["learned"] == (row["turns"][1]["text"] or "")
 
 
+def test_a_very_long_turn_is_kept(spark):
+    length = 21_000_000
+    record = F.concat(F.lit('{"prompt":"'), F.expr(f"repeat('a', {length})"), F.lit('","response":"b"}'))
+    rows = chat_format.canonical_turns(spark.range(1).select(record.alias("record")))
+    assert tuple(rows.select("layout", F.length(F.col("turns")[0].text)).first()) == ("prompt", length)
+
+
 def test_near_duplicates_equal_brute_force(docs):
     rows = [(r["doc_id"], r["text"]) for r in docs.collect()]
     sets, component = [], list(range(len(rows)))
