@@ -100,11 +100,11 @@ def _stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lexicon:
-    """A lexicon from rows of ``text`` and ``toxic`` (0 or 1; rows with null are left out).
+    """A lexicon from rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1; rows with null are left out).
 
     Without toxic rows the lexicon is empty and every text scores near 0.
     """
-    rows = labelled.where("toxic is not null").select("text", "toxic", F.xxhash64("text").alias("_draw"))
+    rows = labelled.where("toxic is not null").select("text", "toxic", F.xxhash64("doc_id", "text").alias("_draw"))
     share = min(1.0, sample_rows / max(1, rows.count()))
     rows = rows.where(F.pmod("_draw", F.lit(1_000_000)) < int(share * 1_000_000)).withColumn("half", F.pmod(F.shiftright("_draw", 40), F.lit(3)))
     counted = (rows.where("half > 0").select("text", "toxic").mapInArrow(_stems, "stem string, toxic long, other long")

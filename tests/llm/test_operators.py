@@ -126,6 +126,15 @@ def test_toxicity_separates_held_out_texts(spark):
     assert all(0 <= r["score"] < 0.5 for r in toxicity.score(spark.createDataFrame([(None,), ("",)], "text string"), empty).collect())
 
 
+def test_labelled_rows_without_text_are_sampled_like_others(spark, monkeypatch):
+    rows = spark.range(4000).selectExpr("id as doc_id", "if(id < 2000, null, concat('vilewort text ', id)) as text", "cast(id % 2 as int) as toxic")
+    fitted, fit = [], toxicity._fit
+    monkeypatch.setattr(toxicity, "_fit", lambda x, y: fitted.append(len(y)) or fit(x, y))
+    monkeypatch.setattr(toxicity, "ENTRIES", 10)
+    toxicity.learn(rows, sample_rows=400)
+    assert 60 < fitted[0] < 220      # a third of the sample
+
+
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     end = warc.END
     html = ["a" * 1200, "a" * 1200, "a" * 1200, "small", "small", None, "", end, f"{end}x{end}", "é" * 600 + end, "é" * 600 + end]
