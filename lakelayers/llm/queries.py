@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.llm import decontaminate, mixing, near_dedup, passages, sharding, token_counts, toxicity, vector_search, warc, words
+from lakelayers.llm import (
+    decontaminate, divergence, markov_text, mixing, near_dedup, passages, sharding, token_counts, toxicity, vector_search, warc, words,
+)
 from lakelayers.sources import lake
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -134,3 +136,15 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one."""
     return passages.shared_passages(read(spark, tables_dir, "documents"))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in the words they use, and the words that mark each source."""
+    return divergence.audit_sources(read(spark, tables_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of every document under a language model trained on six sevenths of them."""
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", held.alias("held_out"))
+    return markov_text.score_texts(docs, ~F.col("held_out"))
