@@ -16,13 +16,16 @@ over a window on the (tiny) yearly aggregate.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.functions.numbers import bin_left_closed, bin_right_closed
 from lakelayers.operators.checks import require_columns
 from lakelayers.operators.window import pct_change
-from lakelayers.sources import lake
+from lakelayers.sources import snapshots
+from lakelayers.sources.snapshots import Version
 
 GOLD_REQUIRED = ("status", "signup_date", "age", "salary", "email")
 GOLD_TABLES = ("active_users", "time_analytics", "demographic_analytics",
@@ -130,38 +133,51 @@ def sorted_for_output(df: DataFrame, keys) -> DataFrame:
     return df.coalesce(1).sortWithinPartitions(*keys)
 
 
-def refresh(spark: SparkSession, silver: DataFrame, gold_root: str) -> DataFrame:
-    """Build, check and publish the six gold tables from stored silver.
+class EmptyTable(ValueError):
+    """Silver or a gold table has no rows, so nothing may be published."""
 
-    Fails on empty silver or missing columns, and names the first empty gold
-    table before writing any. Aggregates are persisted between the check and
-    the write (they hold one row per group); ``active_users`` is counted with a
-    pushed-down filter on silver rather than materialised.
-    Returns one row per table: ``table_name``, ``row_count``.
-    """
+
+def require_rows(silver: DataFrame) -> None:
+    """Fail on missing columns or empty silver, and name the first gold table that would be empty; one scan of three columns."""
     require_columns(silver, GOLD_REQUIRED, "silver")
-    if silver.isEmpty():
-        raise ValueError("silver is empty")
+    active = F.coalesce(F.col("status") == ACTIVE, F.lit(False))
+    has_rows = {
+        "active_users": active, "time_analytics": active,
+        "demographic_analytics": active & bin_right_closed(F.col("age")).isNotNull(),
+        "status_summary": F.col("status").isNotNull(),
+        "yearly_growth": F.year(F.to_date("signup_date", "yyyy-MM-dd")).isNotNull(), "exec_dashboard": active,
+    }
+    found = silver.agg(F.count("*").alias("silver"), *[F.bool_or(has_rows[t]).alias(t) for t in GOLD_TABLES]).first()
+    if not found["silver"]:
+        raise EmptyTable("silver is empty")
+    for table in GOLD_TABLES:
+        if not found[table]:
+            raise EmptyTable(f"gold table {table} is empty")
+
+
+def write_tables(silver: DataFrame, root: str) -> dict[str, Version]:
+    """Check stored silver, then build and write the six gold tables, which nobody reads before they are published.
+
+    Each is computed once and counted while it is written; their small jobs run side by side.
+    """
+    require_rows(silver)
     tables = build(silver)
-    counts: dict[str, int] = {}
-    held = []
-    try:
-        for name in GOLD_TABLES:
-            df = tables[name]
-            if name != "active_users":
-                df = df.persist()
-                held.append(df)
-                tables[name] = df
-            counts[name] = df.count()
-            if counts[name] == 0:
-                raise ValueError(f"gold table {name} is empty")
-        for name in GOLD_TABLES:
-            lake.write_csv(sorted_for_output(tables[name], GOLD_KEYS[name]), f"{gold_root}/{name}", report=True)
-    finally:
-        for df in held:
-            df.unpersist()
-    rows = [(name, counts[name]) for name in GOLD_TABLES]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+    def write(table: str) -> Version:
+        return snapshots.write(sorted_for_output(tables[table], GOLD_KEYS[table]), root, "gold", table, report=True)
+    with ThreadPoolExecutor(len(GOLD_TABLES)) as pool:
+        written = list(pool.map(write, GOLD_TABLES))
+    return {snapshots.name("gold", t): v for t, v in zip(GOLD_TABLES, written, strict=True)}
+
+
+def refresh(spark: SparkSession, silver: DataFrame, root: str) -> DataFrame:
+    """Build the six gold tables from stored silver and publish them together.
+
+    Returns one row per table: ``table_name``, ``row_count``.
+    """
+    written = write_tables(silver, root)
+    snapshots.publish(spark, root, written)
+    return spark.createDataFrame([(t, written[snapshots.name("gold", t)].rows) for t in GOLD_TABLES], "table_name string, row_count bigint")
 
 
 # Queries over a folder of tables ------------------------------------------------

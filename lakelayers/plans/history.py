@@ -9,7 +9,7 @@ from lakelayers.functions.dates import iso_text
 from lakelayers.plans import silver as silver_plan
 from lakelayers.plans.incremental import CUTOFF
 from lakelayers.sources import bronze as bronze_source
-from lakelayers.sources import lake
+from lakelayers.sources import lake, snapshots
 
 BUCKET_ROWS = 1_000_000     # row_ids that one task puts in order for an email, however many rows the email has
 VERSIONED = ("name", "phone", "age", "salary", "address", "signup_date", "status")
@@ -80,14 +80,14 @@ def load_audit(bronze: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
 def silver_merge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit every load of silver, and keep the audit beside silver; a repeated run replaces its rows."""
     audit = load_audit(bronze_source.with_replays(bronze_source.landed_rows(spark, tables_dir)))
-    return silver_plan.publish(spark, audit, lake.table_path(lake.lake_root(spark), "silver", "merge_audit"))
+    return snapshots.replace(audit, lake.lake_root(spark), "silver", "merge_audit")
 
 
-def recall_files(landed: DataFrame, files: DataFrame, repaired_path: str) -> DataFrame:
-    """Store silver as if ``files`` (``file_id``) had never landed, and return each email whose row changes by that."""
-    spark = landed.sparkSession
+def recall_files(landed: DataFrame, files: DataFrame, root: str) -> DataFrame:
+    """Publish silver as if ``files`` (``file_id``) had never landed, and return each email whose row changes by that."""
     bronze = bronze_source.with_replays(landed)
-    after = silver_plan.publish(spark, silver_plan.clean(bronze.join(files.distinct(), "file_id", "left_anti")), repaired_path)
+    repaired = silver_plan.clean(bronze.join(files.distinct(), "file_id", "left_anti"))
+    after = snapshots.replace(repaired, root, "silver", "silver_users_repaired")
     details = F.struct(*[c for c in silver_plan.SILVER_COLUMNS if c != "email"])
     both = (silver_plan.clean(bronze).select("email", details.alias("old"))
             .join(after.select("email", details.alias("new")), "email", "full").where(~F.col("old").eqNullSafe(F.col("new"))))
@@ -100,5 +100,4 @@ def silver_file_recall(spark: SparkSession, tables_dir: str, first_day: str = "2
     day = F.to_date("landed_at")
     files = (bronze_source.table(spark, tables_dir, "landed_files")
              .where(day.between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).select("file_id"))
-    path = lake.table_path(lake.lake_root(spark), "silver", "silver_users_repaired")
-    return recall_files(bronze_source.landed_rows(spark, tables_dir), files, path)
+    return recall_files(bronze_source.landed_rows(spark, tables_dir), files, lake.lake_root(spark))

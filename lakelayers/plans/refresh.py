@@ -1,8 +1,8 @@
 """Layer refreshes: silver to gold, and bronze to silver to gold.
 
-Each stage writes under ``<root>/<layer>/<table>`` with overwrite, so a rerun
-on the same input gives the same tables and a rerun after a failure needs no
-cleanup. A failed stage raises; later layers stay unwritten.
+Every stage writes new versions of its tables under ``<root>/<layer>/<table>``, and they become visible together when the
+refresh ends (see ``lakelayers.sources.snapshots``). A failed stage raises: later layers stay unwritten, readers keep the
+tables of the last good refresh, and a rerun needs no cleanup.
 """
 
 from __future__ import annotations
@@ -11,15 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakelayers.plans import gold, silver
 from lakelayers.sources import bronze as bronze_source
-from lakelayers.sources import lake
+from lakelayers.sources import lake, snapshots
 
 SILVER_TABLE = "silver_users"
 
 
 def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the six gold tables from the silver stored under ``root``."""
-    stored = spark.read.parquet(lake.table_path(root, "silver", SILVER_TABLE))
-    return gold.refresh(spark, stored, f"{root.rstrip('/')}/gold")
+    """Rebuild the six gold tables from the silver published under ``root``."""
+    return gold.refresh(spark, snapshots.read(spark, root, "silver", SILVER_TABLE), root)
 
 
 def silver_from_csv(spark: SparkSession, prefix: str, root: str) -> DataFrame:
@@ -27,21 +26,19 @@ def silver_from_csv(spark: SparkSession, prefix: str, root: str) -> DataFrame:
 
     Files arrive in the order of their paths, so dated folders or names decide which row of an email is the first.
     """
-    bronze = bronze_source.read_bronze_csv(spark, prefix)
-    return silver.publish(spark, silver.clean(bronze), lake.table_path(root, "silver", SILVER_TABLE))
+    return snapshots.replace(silver.clean(bronze_source.read_bronze_csv(spark, prefix)), root, "silver", SILVER_TABLE)
 
 
 def refresh_lake(spark: SparkSession, landed: DataFrame, root: str) -> DataFrame:
-    """Bronze landed rows to silver to gold under ``root``.
+    """Bronze landed rows to silver to gold under ``root``, published together.
 
     Returns one row per written table: ``layer``, ``table_name``, ``row_count``.
     """
-    bronze = bronze_source.with_replays(landed)
-    stored = silver.publish(spark, silver.clean(bronze), lake.table_path(root, "silver", SILVER_TABLE))
-    silver_rows = stored.count()
-    gold_rows = refresh_gold(spark, root).collect()
-    rows = [("silver", SILVER_TABLE, silver_rows)] + [("gold", r.table_name, r.row_count) for r in gold_rows]
-    return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+    stored = snapshots.write(silver.clean(bronze_source.with_replays(landed)), root, "silver", SILVER_TABLE)
+    written = {snapshots.name("silver", SILVER_TABLE): stored, **gold.write_tables(snapshots.read_version(spark, root, stored), root)}
+    snapshots.publish(spark, root, written)
+    return spark.createDataFrame([(*name.split("/"), v.rows) for name, v in written.items()],
+                                 "layer string, table_name string, row_count bigint")
 
 
 # Queries over a folder of tables ------------------------------------------------
@@ -49,9 +46,8 @@ def refresh_lake(spark: SparkSession, landed: DataFrame, root: str) -> DataFrame
 def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store silver from the landed rows, then build and publish gold from it."""
     root = lake.lake_root(spark)
-    silver.publish(spark, silver.silver_from_tables(spark, tables_dir),
-                   lake.table_path(root, "silver", SILVER_TABLE))
-    return refresh_gold(spark, root)
+    stored = snapshots.replace(silver.silver_from_tables(spark, tables_dir), root, "silver", SILVER_TABLE)
+    return gold.refresh(spark, stored, root)
 
 
 def lake_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,11 +55,10 @@ def lake_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_lake(spark, bronze_source.landed_rows(spark, tables_dir), lake.lake_root(spark))
 
 
-def quality_gates(bronze: DataFrame, work_dir: str | None = None) -> DataFrame:
+def quality_gates(bronze: DataFrame) -> DataFrame:
     """The pipeline's gates as a report (gate, violations, passed) instead of stopping.
 
-    Silver is cleaned once and, when ``work_dir`` is given, stored there and
-    read back, so the gold checks do not each repeat the cleaning shuffle.
+    Silver is cleaned once and stored, so the gold checks do not each repeat the cleaning shuffle.
     Every count is a one-row aggregate and the report is their union: one
     Spark job, no driver-side loop over data.
     """
@@ -87,9 +82,7 @@ def quality_gates(bronze: DataFrame, work_dir: str | None = None) -> DataFrame:
         parts.append(gate("null_email_after_name_filter", bronze.agg(
             F.count_distinct(F.when(F.col("name").isNotNull() & F.col("email").isNull(),
                                     F.col("row_id"))).alias("v"))))
-        cleaned = silver.clean(bronze, on_null_email="drop")
-        if work_dir:
-            cleaned = silver.publish(spark, cleaned, work_dir)
+        cleaned = lake.stored(silver.clean(bronze, on_null_email="drop"), "gates-silver")
         parts.append(gate("silver_empty", cleaned.agg((F.count(F.lit(1)) == 0).cast("int").alias("v"))))
         parts.append(constant("silver_missing_columns", len(missing_columns(cleaned, gold.GOLD_REQUIRED))))
         tables = gold.build(cleaned)
@@ -104,12 +97,12 @@ def quality_gates(bronze: DataFrame, work_dir: str | None = None) -> DataFrame:
     return out.withColumn("passed", F.col("violations") == 0)
 
 
-def publish_by_year(spark: SparkSession, stored: DataFrame, path: str) -> DataFrame:
-    """Write silver partitioned by signup year (overwrite); return rows per year folder."""
+def publish_by_year(spark: SparkSession, stored: DataFrame, root: str) -> DataFrame:
+    """Publish silver partitioned by signup year; return rows per year folder."""
     from pyspark.sql import functions as F
     by_year = stored.withColumn("signup_year", F.year(F.to_date("signup_date", "yyyy-MM-dd")))
-    lake.write_parquet(by_year, path, partition_by=["signup_year"])
-    return (spark.read.parquet(path).groupBy("signup_year")
+    written = snapshots.replace(by_year, root, "silver", "silver_users_by_year", partition_by=["signup_year"])
+    return (written.groupBy("signup_year")
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.col("signup_year").cast("int"), "row_count"))
 
@@ -120,11 +113,8 @@ def silver_quality_gates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     landed = bronze_source.landed_rows(spark, tables_dir)
     complete = not missing_columns(landed, silver.SILVER_COLUMNS)
-    return quality_gates(bronze_source.with_replays(landed) if complete else landed,
-                         lake.new_run_dir(spark, "gates-silver"))
+    return quality_gates(bronze_source.with_replays(landed) if complete else landed)
 
 
 def silver_publish_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = lake.lake_root(spark)
-    return publish_by_year(spark, silver.silver_from_tables(spark, tables_dir),
-                           lake.table_path(root, "silver", "silver_users_by_year"))
+    return publish_by_year(spark, silver.silver_from_tables(spark, tables_dir), lake.lake_root(spark))

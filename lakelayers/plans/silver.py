@@ -33,7 +33,7 @@ from lakelayers.functions.text import clean_address, clean_status, strip
 from lakelayers.operators.checks import fail_on_null, require_columns
 from lakelayers.operators.dedup import keep_first
 from lakelayers.sources import bronze as bronze_source
-from lakelayers.sources import lake
+from lakelayers.sources import lake, snapshots
 
 SILVER_COLUMNS = ("name", "email", "phone", "age", "salary", "address", "signup_date", "status")
 SOURCE_COLUMNS = ("row_id", "file_id")
@@ -127,12 +127,6 @@ def rejects(bronze: DataFrame, dayfirst: bool = False, on_null_email: str = "fai
     return null_name.unionByName(later).unionByName(failed)
 
 
-def publish(spark: SparkSession, silver: DataFrame, path: str) -> DataFrame:
-    """Write silver once as Parquet (overwrite) and return the stored table."""
-    lake.write_parquet(silver, path)
-    return spark.read.parquet(path)
-
-
 # Queries over a folder of tables ------------------------------------------------
 
 def silver_from_tables(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
@@ -141,10 +135,8 @@ def silver_from_tables(spark: SparkSession, tables_dir: str, **options) -> DataF
 
 
 def silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the landed rows into silver, write it under the lake root and return it."""
-    silver = silver_from_tables(spark, tables_dir)
-    root = lake.lake_root(spark)
-    return publish(spark, silver, lake.table_path(root, "silver", "silver_users"))
+    """Clean the landed rows into silver, publish it under the lake root and return it."""
+    return snapshots.replace(silver_from_tables(spark, tables_dir), lake.lake_root(spark), "silver", "silver_users")
 
 
 def silver_clean_dayfirst(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,6 +152,4 @@ def silver_clean_drop_null_email(spark: SparkSession, tables_dir: str) -> DataFr
 def silver_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of bronze rows that do not reach silver, written beside silver."""
     bad = rejects(bronze_source.with_replays(bronze_source.landed_rows(spark, tables_dir)))
-    path = lake.table_path(lake.lake_root(spark), "silver", "silver_rejects")
-    lake.write_parquet(bad, path)
-    return spark.read.parquet(path)
+    return snapshots.replace(bad, lake.lake_root(spark), "silver", "silver_rejects")

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.operators.sampling import draw, number_rows, smallest_k, uniform
@@ -170,6 +170,12 @@ def generate(spark: SparkSession, request_id: int, n: int, d: int, seed: int, as
     return rows.select("request_id", "row_id", *[cols[c].alias(c) for c in DATA_COLUMNS])
 
 
+def generate_request(spark: SparkSession, request: Row) -> DataFrame:
+    """The rows of one valid request. Without a ``random_key`` every run draws other rows."""
+    seed = request["random_key"] if request["random_key"] is not None else random.SystemRandom().getrandbits(31)
+    return generate(spark, request["request_id"], int(request["num_records"]), int(request["num_duplicates"] or 0), seed, request["as_of"])
+
+
 def generate_requests(spark: SparkSession, requests: DataFrame, out_path: str) -> DataFrame:
     """Generate every valid request and write its CSV files under ``request_id=<id>/file_name=<name>``.
 
@@ -184,10 +190,7 @@ def generate_requests(spark: SparkSession, requests: DataFrame, out_path: str) -
     lake.write_parquet(checked.where(~F.col("valid")).drop("valid"), f"{out_path}_rejected")
     plans = []
     for r in checked.where("valid").orderBy("request_id").collect():
-        seed = r["random_key"] if r["random_key"] is not None else random.SystemRandom().getrandbits(31)
-        plans.append(generate(spark, r["request_id"], int(r["num_records"]),
-                              int(r["num_duplicates"] or 0), seed, r["as_of"])
-                     .withColumn("file_name", F.lit(r["file_name"]).cast("string")))
+        plans.append(generate_request(spark, r).withColumn("file_name", F.lit(r["file_name"]).cast("string")))
     if not plans:
         return spark.createDataFrame([], "request_id bigint, row_id bigint, " +
                                      ", ".join(f"{c} string" for c in DATA_COLUMNS))

@@ -62,14 +62,16 @@ def read_bronze_csv(spark: SparkSession, path: str) -> DataFrame:
     rows consecutively inside a task, so a row's position in its split is its id
     minus the split's first id. One summary row per split (count and first id)
     gives each split its offset, and ``row_id`` = offset + position is the same
-    at any split size or file count.
+    at any split size or file count. The numbered rows are stored once, so both
+    reads see the same numbers, however the cluster changes meanwhile.
     """
-    from lakelayers.sources.lake import read_prefix
+    from lakelayers.sources.lake import read_prefix, stored
     from pyspark.sql import Window
 
     raw = (read_prefix(spark, path, nullValue="", enforceSchema="false")
            .withColumns({"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start"),
                          "_mono": F.monotonically_increasing_id()}))
+    raw = stored(raw, "bronze-text")
     splits = (raw.groupBy("_file", "_start")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")))
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(

@@ -107,7 +107,8 @@ def stream_hourly_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = bronze_source.landed_rows(spark, tables_dir).schema
     handler = HourlyIntake(root)
     stream = record_stream(spark, table_glob(tables_dir, "user_records"), schema)
-    run_to_end(without_replays(stream).writeStream.foreachBatch(handler)
+    # Emails count as they are stored, so null words stay text here.
+    run_to_end(stream.dropDuplicates(["row_id"]).writeStream.foreachBatch(handler)
                .option("checkpointLocation", f"{root}/_checkpoint"))
     return handler.result(spark)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakelayers.plans import gold, refresh, silver, synthetic
-from lakelayers.sources import lake
+from lakelayers.sources import snapshots
 from lakelayers.sources.bronze import DATA_COLUMNS
 
 ROW = ("Ana", "a@example.com", "5551234567", "30", "10", "1 Main St", "2021-01-02", "active")
@@ -85,9 +85,9 @@ def test_lake_refresh_is_idempotent(spark, small_dir, tmp_path):
     landed = bronze_source.landed_rows(spark, small_dir)
     root = str(tmp_path / "lake")
     first = sorted(tuple(r) for r in refresh.refresh_lake(spark, landed, root).collect())
-    gold_first = sorted(tuple(r) for r in lake.read_csv_text(spark, f"{root}/gold/time_analytics", report=True).collect())
+    gold_first = sorted(tuple(r) for r in snapshots.read(spark, root, "gold", "time_analytics").collect())
     second = sorted(tuple(r) for r in refresh.refresh_lake(spark, landed, root).collect())
-    gold_second = sorted(tuple(r) for r in lake.read_csv_text(spark, f"{root}/gold/time_analytics", report=True).collect())
+    gold_second = sorted(tuple(r) for r in snapshots.read(spark, root, "gold", "time_analytics").collect())
     assert first == second and gold_first == gold_second
     assert [r[1] for r in first if r[0] == "gold"] and len(first) == 7
 
@@ -97,7 +97,7 @@ def test_gold_csv_is_sorted_by_keys(spark, small_dir, tmp_path):
     root = str(tmp_path / "lake")
     refresh.refresh_lake(spark, bronze_source.landed_rows(spark, small_dir), root)
     import glob
-    files = glob.glob(f"{root}/gold/time_analytics/part-*.csv")
+    files = glob.glob(f"{root}/gold/time_analytics/*/part-*.csv")
     assert len(files) == 1
     keys = [tuple(int(x.strip('"')) for x in line.split(",")[:2]) for line in open(files[0]).read().splitlines()[1:]]
     assert keys == sorted(keys)
@@ -110,10 +110,10 @@ def test_failed_stage_leaves_later_layers_unwritten_and_rerun_needs_no_cleanup(s
     with pytest.raises(ValueError, match="phone"):
         refresh.refresh_lake(spark, landed.drop("phone"), str(root))
     assert not (root / "silver").exists() and not (root / "gold").exists()
-    # silver that has no active user: silver is written, gold stops before writing any table
+    # silver that has no active user: silver is written, gold stops before writing any table, and nothing is published
     quiet = landed.withColumn("status", F.lit("inactive"))
     with pytest.raises(ValueError, match="active_users"):
         refresh.refresh_lake(spark, quiet, str(root))
-    assert (root / "silver").exists() and not (root / "gold").exists()
+    assert (root / "silver").exists() and not (root / "gold").exists() and not snapshots.current(spark, str(root))
     done = {(r[0], r[1]) for r in refresh.refresh_lake(spark, landed, str(root)).collect()}
     assert ("gold", "exec_dashboard") in done and (root / "gold" / "exec_dashboard").exists()
