@@ -3,13 +3,17 @@
 Every source wants ``level * weight``. Where that is more than its allowed epochs give, it
 is clamped and the level rises for the others, until no source is above its limit. The
 state of this search is the level alone; each step is one small aggregate of the sources.
-A document is then taken whole ``floor(target / size)`` times, and some once more: those with a
-large part of their source's words by chance, the others if their seeded draw lies below the source's
-threshold, which two histograms of the draws place where the words still missing are reached.
+A document is then taken whole ``floor(target / size)`` times, and some once more: of those with a
+large part of their source's words, fewer than twenty, the choice that best reaches the words still missing, and of the others
+those whose seeded draw lies below the source's threshold, which two histograms of the draws place where the rest is reached.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,14 +22,37 @@ from lakelayers.sources import lake
 
 LARGE_PART = 0.05   # a document with this part of its source's words would overshoot the threshold by too much
 BUCKET_BITS = 12    # draws are narrowed by so many bits in each of two histograms
+BROADCAST_SOURCES = 100_000     # a plan of so many sources at most is sent to every task
+
 
+def _large(source_size: str = "source_size") -> Column:
+    return F.col("size") > F.col(source_size) * LARGE_PART
 
-def _large() -> Column:
-    return F.col("size") > F.col("source_size") * LARGE_PART
 
+def choose(sizes: np.ndarray, missing: float, others: float) -> np.ndarray:
+    """Which of fewer than twenty documents to take, so that they and a part of ``others`` words come nearest to ``missing``.
 
-def _by_chance() -> Column:
-    return F.col("draw") < F.col("chance") * float(SPAN)
+    Of equally good choices it is that in which they have most nearly their own part of the missing words.
+    """
+    sums = np.zeros(1)
+    for size in sizes:
+        sums = np.concatenate([sums, sums + size])
+    wrong = np.maximum(sums - missing, 0) + np.maximum(missing - others - sums, 0)
+    unfair = np.abs(sums - missing * sizes.sum() / (sizes.sum() + others))
+    best = int(np.where(wrong <= wrong.min() + 1e-6, unfair, np.inf).argmin())
+    return (best >> np.arange(len(sizes))) & 1 == 1
+
+
+def _choose_large(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        picked, words = [], []
+        for row in batch.to_pylist():
+            draws, sizes = (np.array([d[c] for d in row["large"]]) for c in ("draw", "size"))
+            taken = choose(sizes, row["missing"], row["source_size"] - sizes.sum())
+            picked.append(draws[taken].tolist())
+            words.append(int(sizes[taken].sum()))
+        yield pa.RecordBatch.from_arrays([batch.column("_source"), pa.array(picked, pa.list_(pa.int64())), pa.array(words, pa.int64())],
+                                         ["_source", "_picked", "_large"])
 
 
 def targets(sources: DataFrame, max_epochs: float) -> DataFrame:
@@ -43,7 +70,7 @@ def targets(sources: DataFrame, max_epochs: float) -> DataFrame:
 
 
 def plan_copies(sized: DataFrame, weigh: Column, max_epochs: float) -> DataFrame:
-    """From rows of ``source, size, draw`` to one row a source: ``source, source_size, target, whole, below``.
+    """From rows of ``source, size, draw`` to one row a source: ``source, source_size, target, whole, picked, below``.
 
     ``weigh`` gives a source's weight, and may use ``place``, its position by code point, null last.
     """
@@ -54,13 +81,17 @@ def plan_copies(sized: DataFrame, weigh: Column, max_epochs: float) -> DataFrame
     epochs = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
     plan = (plan.withColumn("whole", F.floor(epochs + 1e-9).cast("int"))
             .withColumn("missing", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size")))
-            .withColumn("chance", F.coalesce(F.col("missing") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0)))
             .withColumn("low", F.lit(0).cast("long")))
-    known = plan.select(F.col("source").alias("_source"), "source_size", "chance")
-    large = (sized.join(known, F.col("source").eqNullSafe(F.col("_source"))).where(_large() & _by_chance())
-             .groupBy("_source").agg(F.sum("size").alias("_large")))
-    plan = (plan.join(large, F.col("source").eqNullSafe(F.col("_source")), "left")
-            .withColumn("missing", F.col("missing") - F.coalesce("_large", F.lit(0))).drop("_source", "_large"))
+    known = F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
+    known = known.select(F.col("source").alias("_source"), "source_size", "missing")
+    # Rows that repeat a document share its draw and are taken together.
+    large = (sized.join(known, F.col("source").eqNullSafe(F.col("_source"))).where(_large())
+             .groupBy("_source", "source_size", "missing", "draw").agg(F.sum("size").alias("size"))
+             .groupBy("_source", "source_size", "missing").agg(F.sort_array(F.collect_list(F.struct("draw", "size"))).alias("large"))
+             .mapInArrow(_choose_large, "_source string, _picked array<long>, _large long"))
+    plan = lake.stored(plan.join(large, F.col("source").eqNullSafe(F.col("_source")), "left")
+                       .withColumns({"missing": F.col("missing") - F.coalesce("_large", F.lit(0)),
+                                     "picked": F.coalesce("_picked", F.array().cast("array<long>"))}).drop("_source", "_picked", "_large"), "plan")
     for step in (1, 2):
         shift = 53 - step * BUCKET_BITS
         bucket = F.shiftright("draw", shift)
@@ -71,21 +102,23 @@ def plan_copies(sized: DataFrame, weigh: Column, max_epochs: float) -> DataFrame
         upto = F.sum("size").over(Window.partitionBy("_source").orderBy("bucket"))      # 4096 buckets at most
         fits = F.col("upto") <= F.col("missing") if step == 1 else F.col("upto") - F.col("size") / 2 <= F.col("missing")
         cut = (counted.withColumn("upto", upto).groupBy("_source")
-               .agg(F.coalesce(F.max(F.when(fits, F.col("bucket") + 1)), F.min("bucket")).alias("_low"),
+               .agg(F.coalesce(F.min(F.when(~fits, F.col("bucket"))), F.max("bucket") + 1).alias("_low"),     # buckets between may be empty
                     F.coalesce(F.max(F.when(fits, F.col("upto"))), F.lit(0)).alias("_taken")))
         plan = (plan.join(cut, F.col("source").eqNullSafe(F.col("_source")), "left")
                 .withColumn("missing", F.col("missing") - F.coalesce("_taken", F.lit(0)))
                 .withColumn("low", F.coalesce("_low", F.shiftleft("low", BUCKET_BITS))).drop("_source", "_low", "_taken"))
-    return lake.stored(plan.select("source", "source_size", "target", "whole", "chance",
+    return lake.stored(plan.select("source", "source_size", "target", "whole", "picked",
                                    F.shiftleft("low", 53 - 2 * BUCKET_BITS).alias("below")), "mix")
 
 
 def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies`` to rows that have ``source``, ``size`` and ``draw``."""
-    known = plan.withColumnRenamed("source", "_source")
+    """Add ``source_size``, ``target`` and ``copies`` to rows that have ``source``, ``size`` and ``draw``; they replace columns of these names."""
+    known = plan.select(F.col("source").alias("_source"), F.struct(*plan.columns).alias("_plan"))
+    known = F.broadcast(known) if plan.count() <= BROADCAST_SOURCES else known
+    once_more = F.when(_large("_plan.source_size"), F.array_contains("_plan.picked", F.col("draw"))).otherwise(F.col("draw") < F.col("_plan.below"))
     return (rows.join(known, F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("copies", F.col("whole") + F.when(_large(), _by_chance()).otherwise(F.col("draw") < F.col("below")).cast("int"))
-            .drop("_source", "whole", "chance", "below"))
+            .withColumns({"source_size": F.col("_plan.source_size"), "target": F.col("_plan.target"),
+                          "copies": F.col("_plan.whole") + once_more.cast("int")}).drop("_source", "_plan"))
 
 
 def document_draw(seed: int) -> Column:

@@ -208,14 +208,14 @@ def count_tokens(docs: DataFrame, model_file: str, text: str = "text", into: str
     def direct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = counter(model_file)
         for batch in batches:
-            found = [counts.total(counts.chunk(t)) if t else 0 for t in _texts(batch.column("_text"))]
+            found = [counts.total(counts.chunk(_spaced(t))) if t else 0 for t in _texts(batch.column("_text"))]
             kept = [c for c in batch.schema.names if c != "_text"]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(found, pa.int64())], [*kept, into])
 
     def maps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = counter(model_file)
         for batch in batches:
-            found = [counts.chunk(t) for t in _texts(batch.column("chunk"))]
+            found = [counts.chunk(_spaced(t)) for t in _texts(batch.column("chunk"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("_key"), batch.column("part"), pa.array([m.head for m in found], pa.string()),
                  pa.array([m.tokens for m in found], pa.int64()), pa.array([m.tail for m in found], pa.string())],
@@ -244,6 +244,11 @@ def count_tokens(docs: DataFrame, model_file: str, text: str = "text", into: str
     return short_counts.unionByName(long_counts)
 
 
+def _spaced(text: str) -> str:
+    """The sign that stands for a space in the vocabulary is read as one in a text too."""
+    return text.replace(SPACE, " ")
+
+
 def _texts(column: pa.Array) -> Iterator[str | None]:
     for start in range(0, len(column), 256):
         yield from column.slice(start, 256).to_pylist()

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakelayers.operators.sampling import SPAN
+
 SAMPLE_ROWS = 20_000        # labelled rows that training reads at most, drawn by hash
 ENTRIES = 2_000             # lexicon entries at most, the strongest first
 STEM_LETTERS = (4, 5, 6, 7)
@@ -106,7 +108,7 @@ def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lexicon:
     """
     rows = labelled.where("toxic is not null").select("text", "toxic", F.xxhash64("doc_id", "text").alias("_draw"))
     share = min(1.0, sample_rows / max(1, rows.count()))
-    rows = rows.where(F.pmod("_draw", F.lit(1_000_000)) < int(share * 1_000_000)).withColumn("half", F.pmod(F.shiftright("_draw", 40), F.lit(3)))
+    rows = rows.where(F.pmod("_draw", F.lit(SPAN)) < F.lit(share * SPAN)).withColumn("half", F.pmod(F.shiftright("_draw", 40), F.lit(3)))
     counted = (rows.where("half > 0").select("text", "toxic").mapInArrow(_stems, "stem string, toxic long, other long")
                .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
     texts = counted.where("stem = ''").first()

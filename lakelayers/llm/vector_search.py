@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakelayers.operators.sampling import SPAN
 from lakelayers.sources import lake
 
 SAMPLE_ROWS = 20_000    # vectors that the tree is fitted on at most, drawn by hash
@@ -129,7 +130,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = RE
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("embedding") == length["n"])
     share = min(1.0, SAMPLE_ROWS / length["count"])
-    drawn = rows.where(F.pmod(F.xxhash64("vec_id", F.lit(3)), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = rows.where(F.pmod(F.xxhash64("vec_id", F.lit(3)), F.lit(SPAN)) < F.lit(share * SPAN))
     sample = drawn.select("vec_id", "embedding").toArrow().sort_by("vec_id")
     sample = _unit(_matrix(sample.column("embedding"))) if len(sample) else np.ones((1, length["n"]))
     tree, visits = fit(sample, k, recall)

@@ -48,8 +48,8 @@ def test_token_counts_equal_the_library(spark):
     import sentencepiece
     draw = random.Random(2)
     model = sentencepiece.SentencePieceProcessor(model_file=VOCABULARY)
-    texts = [None, "", " ", "  two  spaces ", "<s> </s> <unk>", "漢字\n\n\t🙂🙂", "a" * 3000, "x" * 500 + " end"]
-    texts += ["".join(draw.choice(" aehinorst\n.,-01é漢") for _ in range(draw.randint(1, 400))) for _ in range(200)]
+    texts = [None, "", " ", "  two  spaces ", "a▁b ▁ ▁▁c", "▁", "<s> </s> <unk>", "漢字\n\n\t🙂🙂", "a" * 3000, "x" * 500 + " end"]
+    texts += ["".join(draw.choice(" ▁aehinorst\n.,-01é漢") for _ in range(draw.randint(1, 400))) for _ in range(200)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for chunk in (50, token_counts.CHUNK_CHARS):
         got = {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(rows, VOCABULARY, chunk_chars=chunk).collect()}
@@ -274,3 +274,22 @@ def test_mix_reaches_its_targets(spark):
     assert abs(sum(r["target"] for r in taken) - sum(r["source_size"] for r in taken)) < 1
     assert all(abs(r["taken"] - r["target"]) <= 40 and r["copies"] <= 3 for r in taken)
     assert any(abs(r["target"] - 3 * r["source_size"]) < 1e-6 for r in taken if r["source_size"])
+
+
+def test_few_large_documents_come_within_half_a_document_of_the_target(spark):
+    draw = random.Random(8)
+    texts = [(f"s{s:02}", draw.randint(60, 140)) for s in range(28) for _ in range(s + 3)]
+    frame = spark.createDataFrame([(i, "w " * n, s, "x", "y") for i, (s, n) in enumerate(texts)],
+                                  "doc_id long, text string, source string, target string, whole string")     # names that the plan uses too
+    sized = queries.with_word_counts(frame.withColumn("draw", mixing.document_draw(3)))
+    plan = mixing.plan_copies(sized, queries.rotating_weight(), 3)
+    for r in (mixing.with_copies(sized, plan).groupBy("source", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()):
+        assert abs(r["taken"] - r["target"]) <= 70, r
+
+
+def test_samples_of_huge_tables_are_not_empty(spark):
+    labelled = spark.range(3000).selectExpr("id as doc_id", "if(id % 2 = 0, 'vilewort here', 'kind words') as text", "cast(id % 2 = 0 as int) as toxic")
+    lexicon = toxicity.learn(labelled, sample_rows=300)
+    assert lexicon.weights
+    share = 1e-7        # of a table of 200 billion rows; a test cannot hold one, so the rule is tried on ids
+    assert 0 < spark.range(100_000_000).where(F.pmod(F.xxhash64("id", F.lit(3)), F.lit(toxicity.SPAN)) < F.lit(share * toxicity.SPAN)).count() < 40
