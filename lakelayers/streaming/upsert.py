@@ -6,23 +6,23 @@ email claims it, rows not admitted go to the quarantine folder with their
 reason. The epoch id keys every write, so a batch replayed after a restart
 overwrites its own output and a finished batch is skipped.
 
-Live reports are kept as per-batch partial aggregates of the admitted rows
-(counts and sums per status; per month, a count per distinct salary), and
-read by summing the partials, so no report rescans silver.
+Live reports come from a stream of their own, which keeps a ``SilverLedger``:
+sums per status, and per month and salary, are brought up to date from the
+rows that each batch adds to silver or takes back, so no report rescans silver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lakelayers.plans.incremental import SilverStore
+from lakelayers.plans.ledger import SilverLedger
 from lakelayers.sources import bronze as bronze_source
 from lakelayers.streaming.source import record_stream, run_to_end, stream_root, table_glob, without_replays
 
 
 class SilverStream:
-    """foreachBatch handler that merges batches into silver and keeps report partials."""
+    """foreachBatch handler that merges batches into silver and the quarantine."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -36,49 +36,6 @@ class SilverStream:
         finally:
             batch_df.unpersist()
 
-    def status_counts(self) -> DataFrame:
-        return (self.store.silver().groupBy("status")
-                .agg(F.count(F.lit(1)).alias("user_count"), F.avg("age").alias("avg_age"),
-                     F.avg("salary").alias("avg_salary")))
-
-    def monthly_active(self) -> DataFrame:
-        d = F.to_date("signup_date", "yyyy-MM-dd")
-        return monthly_from_histogram(
-            self.store.silver().where(F.col("status") == "Active")
-            .groupBy(F.year(d).alias("signup_year"), F.month(d).alias("signup_month"), "salary")
-            .agg(F.count(F.lit(1)).alias("users"), F.sum("age").alias("age_sum")))
-
-
-def monthly_from_histogram(hist: DataFrame) -> DataFrame:
-    """Monthly report from (year, month, salary, users, age_sum) rows; exact interpolated median.
-
-    The median reads the salary histogram of each month: one row per distinct
-    salary, bounded by the clamp range, ranked by a window within the month.
-    """
-    month = ["signup_year", "signup_month"]
-    s, n = F.col("salary"), F.col("users")
-    known = hist.where(s.isNotNull())
-    w = Window.partitionBy(*month).orderBy("salary").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum(n).over(Window.partitionBy(*month))
-    ranked = known.withColumns({"_cum": F.sum(n).over(w), "_total": total})
-    lo_pos = F.floor((F.col("_total") + 1) / 2)
-    hi_pos = F.floor(F.col("_total") / 2) + 1
-
-    def covers(pos):
-        return (F.col("_cum") - n < pos) & (F.col("_cum") >= pos)
-
-    medians = (ranked.groupBy(*month).agg(
-        F.max(F.when(covers(lo_pos), s)).alias("_lo"), F.max(F.when(covers(hi_pos), s)).alias("_hi"))
-        .select(*month, ((F.col("_lo") + F.col("_hi")) / 2.0).alias("median_salary")))
-    sums = hist.groupBy(*month).agg(
-        F.sum(n).alias("user_count"), F.sum("age_sum").alias("_a"),
-        F.sum(F.when(s.isNotNull(), s * n)).alias("_s"), F.sum(F.when(s.isNotNull(), n)).alias("_k"))
-    return (sums.join(medians, month, "left")
-            .select(F.col("signup_year").cast("int"), F.col("signup_month").cast("int"), "user_count",
-                    (F.col("_a") / F.col("user_count")).alias("avg_age"),
-                    F.try_divide(F.col("_s").cast("double"), F.col("_k")).alias("avg_salary"),
-                    "median_salary"))
-
 
 def run_silver_stream(spark: SparkSession, stream: DataFrame, root: str) -> SilverStream:
     """Run the upsert stream to the end of the available input; return its handler for reading results."""
@@ -89,10 +46,25 @@ def run_silver_stream(spark: SparkSession, stream: DataFrame, root: str) -> Silv
     return handler
 
 
-def _run(spark: SparkSession, tables_dir: str) -> SilverStream:
-    root = stream_root(spark, "silver", tables_dir)
+def run_report_stream(spark: SparkSession, stream: DataFrame, root: str) -> SilverLedger:
+    """Keep the reports current to the end of the available input; a restart on the same root merges nothing twice."""
+    ledger = SilverLedger(spark, f"{root.rstrip('/')}/ledger")
+    run_to_end(without_replays(stream).writeStream.foreachBatch(lambda rows, epoch: ledger.merge(epoch, rows))
+               .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint"))
+    return ledger
+
+
+def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = bronze_source.landed_rows(spark, tables_dir).schema
-    return run_silver_stream(spark, record_stream(spark, table_glob(tables_dir, "user_records"), schema), root)
+    return record_stream(spark, table_glob(tables_dir, "user_records"), schema)
+
+
+def _run(spark: SparkSession, tables_dir: str) -> SilverStream:
+    return run_silver_stream(spark, _stream(spark, tables_dir), stream_root(spark, "silver", tables_dir))
+
+
+def _reports(spark: SparkSession, tables_dir: str) -> SilverLedger:
+    return run_report_stream(spark, _stream(spark, tables_dir), stream_root(spark, "reports", tables_dir))
 
 
 def stream_silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,8 +76,8 @@ def stream_rejects_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).status_counts()
+    return _reports(spark, tables_dir).status_summary()
 
 
 def stream_monthly_active_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).monthly_active()
+    return _reports(spark, tables_dir).time_analytics()

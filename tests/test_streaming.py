@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakelayers.plans import silver
@@ -49,13 +50,21 @@ def test_upsert_stream_equals_batch_silver(spark, small_dir, tmp_path):
     landed = bronze_source.with_replays(bronze_source.landed_rows(spark, small_dir))
     assert _same(handler.store.silver(), silver.clean(landed))
     assert _same(handler.store.rejects(), silver.rejects(landed).select(*handler.store.rejects().columns))
+
+
+def test_report_stream_equals_batch_gold(spark, small_dir, tmp_path):
+    src, root = str(tmp_path / "src"), str(tmp_path / "reports")
+    schema = _split(spark, small_dir, src)
+    for _ in range(2):      # the second run is a restart, which merges nothing twice
+        handler = upsert.run_report_stream(spark, record_stream(spark, src, schema, max_files_per_trigger=2), root)
+    landed = bronze_source.with_replays(bronze_source.landed_rows(spark, small_dir))
     from lakelayers.plans import gold
     want = gold.status_summary(silver.clean(landed))
-    got = handler.status_counts().select(*want.columns)
+    got = handler.status_summary().select(*want.columns)
     assert sorted((r[0], r[1], round(r[2], 6), round(r[3], 6)) for r in got.collect()) == \
         sorted((r[0], r[1], round(r[2], 6), round(r[3], 6)) for r in want.collect())
     want_m = gold.time_analytics(gold.active_users(silver.clean(landed)))
-    got_m = handler.monthly_active().select(*want_m.columns)
+    got_m = handler.time_analytics().select(*want_m.columns)
     def norm(df):
         return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
 
@@ -81,6 +90,15 @@ def test_export_windows_do_not_depend_on_batch_size(spark, small_dir, tmp_path):
     assert sum(r[2] for r in results[0]) == kept.count()
 
 
+def test_hourly_intake_counts_emails_as_stored(spark, small_dir, tmp_path):
+    rows = bronze_source.landed_rows(spark, small_dir).orderBy("row_id").limit(4)
+    hour = F.lit("2025-07-01 10:05:00").cast("timestamp_ntz")
+    odd = F.element_at(F.lit(["NA", "null", "a@example.com", "NA"]), F.row_number().over(Window.orderBy("row_id")))      # null words of CSV files
+    rows.withColumns({"email": odd, "ingested_at": hour}).coalesce(1).write.parquet(str(tmp_path / "user_records.parquet"))
+    got = windows.stream_hourly_intake(spark, str(tmp_path)).collect()
+    assert [(r["rows"], r["emails"]) for r in got] == [(4, 3)]
+
+
 def test_prefix_maximum_over_many_ranges_equals_a_running_maximum(spark):
     from lakelayers.streaming.windows import prefix_max_before
     values = [(i * 7 % 101 if i % 5 else None) for i in range(300)]
