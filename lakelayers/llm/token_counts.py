@@ -9,7 +9,8 @@ number of tokens that reading one character adds (which may be negative when pie
 No piece has a space after another character, or mixes letters with signs and digits, so the
 transducer is back in its start state where a word or a run of signs begins. A chunk of text is therefore summarised by a small state map: the text up to its first
 such point, which still needs the state the chunk is entered in, the tokens between its first and
-last points, and the text after the last. Maps of neighbouring chunks compose associatively.
+last points, and the text after the last. Maps of neighbouring chunks compose
+associatively: Spark composes ``FAN_IN`` neighbours at a time, in rounds, so no task walks through the chunks of a whole text.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 CHUNK_CHARS = 1 << 16
 SPACE = "▁"             # how the vocabulary writes a space
+FAN_IN, ROUNDS = 32, 3      # 32^3 chunks are more than the longest string that Spark holds
 KEPT = 500_000              # words, and transitions, remembered per process
 
 _LETTER, _OTHER = r"[^\W\d_²³¹¼½¾]", r"(?:[^\w ]|[\d_²³¹¼½¾])"
@@ -216,16 +218,18 @@ def count_tokens(docs: DataFrame, model_file: str, text: str = "text", into: str
         counts = counter(model_file)
         for batch in batches:
             found = [counts.chunk(_spaced(t)) for t in _texts(batch.column("chunk"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_key"), batch.column("part"), pa.array([m.head for m in found], pa.string()),
-                 pa.array([m.tokens for m in found], pa.int64()), pa.array([m.tail for m in found], pa.string())],
-                ["_key", "part", "head", "tokens", "tail"])
+            yield _map_rows(batch, found)
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = counter(model_file)
         for batch in batches:
-            totals = [counts.total(reduce(counts.join, (ChunkMap(m["head"], m["tokens"], m["tail"]) for m in row)))
-                      for row in batch.column("maps").to_pylist()]
+            found = [reduce(counts.join, (ChunkMap(m["head"], m["tokens"], m["tail"]) for m in row)) for row in batch.column("maps").to_pylist()]
+            yield _map_rows(batch, found)
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = counter(model_file)
+        for batch in batches:
+            totals = [counts.total(ChunkMap(m["head"], m["tokens"], m["tail"])) for m in batch.select(["head", "tokens", "tail"]).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("_key"), pa.array(totals, pa.int64())], ["_key", into])
 
     kept = [c for c in docs.columns if c != into]
@@ -237,13 +241,24 @@ def count_tokens(docs: DataFrame, model_file: str, text: str = "text", into: str
               .select("_key", F.posexplode(F.regexp_extract_all("_text", F.lit(f"(?s).{{1,{chunk_chars}}}"), F.lit(0)))
                       .alias("part", "chunk"))
               .repartition("_key", "part"))
-    composed = (pieces.mapInArrow(maps, f"_key long, {_TEXT_AND_COUNT}")
-                .groupBy("_key").agg(F.array_sort(F.collect_list(F.struct("part", "head", "tokens", "tail"))).alias("maps"))
-                .mapInArrow(compose, f"_key long, {into} long"))
+    schema = f"_key long, {_TEXT_AND_COUNT}"
+    composed = pieces.mapInArrow(maps, schema)
+    for _ in range(ROUNDS):
+        composed = (composed.groupBy("_key", F.floor(F.col("part") / FAN_IN).cast("int").alias("_next"))
+                    .agg(F.array_sort(F.collect_list(F.struct("part", "head", "tokens", "tail"))).alias("maps"))
+                    .withColumnRenamed("_next", "part").mapInArrow(compose, schema))
+    composed = composed.mapInArrow(close, f"_key long, {into} long")
     long_counts = long_texts.select(*kept, key).join(composed, "_key").select(*kept, into)
     return short_counts.unionByName(long_counts)
 
 
+def _map_rows(batch: pa.RecordBatch, found: list[ChunkMap]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [batch.column("_key"), batch.column("part"), pa.array([m.head for m in found], pa.string()),
+         pa.array([m.tokens for m in found], pa.int64()), pa.array([m.tail for m in found], pa.string())],
+        ["_key", "part", "head", "tokens", "tail"])
+
+
 def _spaced(text: str) -> str:
     """The sign that stands for a space in the vocabulary is read as one in a text too."""
     return text.replace(SPACE, " ")
