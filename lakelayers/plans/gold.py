@@ -137,8 +137,11 @@ class EmptyTable(ValueError):
     """Silver or a gold table has no rows, so nothing may be published."""
 
 
-def require_rows(silver: DataFrame) -> None:
-    """Fail on missing columns or empty silver, and name the first gold table that would be empty; one scan of three columns."""
+def require_rows(silver: DataFrame) -> int:
+    """Fail on missing columns or empty silver, and name the first gold table that would be empty; one scan of three columns.
+
+    Returns the number of active users.
+    """
     require_columns(silver, GOLD_REQUIRED, "silver")
     active = F.coalesce(F.col("status") == ACTIVE, F.lit(False))
     has_rows = {
@@ -147,24 +150,26 @@ def require_rows(silver: DataFrame) -> None:
         "status_summary": F.col("status").isNotNull(),
         "yearly_growth": F.year(F.to_date("signup_date", "yyyy-MM-dd")).isNotNull(), "exec_dashboard": active,
     }
-    found = silver.agg(F.count("*").alias("silver"), *[F.bool_or(has_rows[t]).alias(t) for t in GOLD_TABLES]).first()
+    found = silver.agg(F.count("*").alias("silver"), F.count_if(active).alias("active"), *[F.bool_or(has_rows[t]).alias(t) for t in GOLD_TABLES]).first()
     if not found["silver"]:
         raise EmptyTable("silver is empty")
     for table in GOLD_TABLES:
         if not found[table]:
             raise EmptyTable(f"gold table {table} is empty")
+    return found["active"]
 
 
 def write_tables(silver: DataFrame, root: str) -> dict[str, Version]:
     """Check stored silver, then build and write the six gold tables, which nobody reads before they are published.
 
-    Each is computed once and counted while it is written; their small jobs run side by side.
+    Each is computed once, and their small jobs run side by side.
     """
-    require_rows(silver)
+    active = require_rows(silver)
     tables = build(silver)
 
     def write(table: str) -> Version:
-        return snapshots.write(sorted_for_output(tables[table], GOLD_KEYS[table]), root, "gold", table, report=True)
+        return snapshots.write(sorted_for_output(tables[table], GOLD_KEYS[table]), root, "gold", table, report=True,
+                               rows=active if table == "active_users" else None)
     with ThreadPoolExecutor(len(GOLD_TABLES)) as pool:
         written = list(pool.map(write, GOLD_TABLES))
     return {snapshots.name("gold", t): v for t, v in zip(GOLD_TABLES, written, strict=True)}

@@ -108,31 +108,27 @@ class SilverStore:
 CUTOFF = "2025-10-01 00:00:00"
 
 
-FILES_PER_BATCH = 64
-
-
 def merge_by_file(spark: SparkSession, landed: DataFrame, root: str, cutoff: str = CUTOFF,
-                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Build silver from rows landed before ``cutoff``, then merge the files landed since.
+                  files_per_batch: int | None = None) -> DataFrame:
+    """Build silver from rows landed before ``cutoff``, then merge the files landed since, all in one batch.
 
     Only files that no finished batch holds are read. Which files share a batch, and in
-    which order they come, does not change the result. The list of pending files is control data.
+    which order they come, does not change the result; ``files_per_batch`` cuts very large arrears into smaller steps.
     """
     store = SilverStore(spark, root)
+    is_base = F.coalesce(F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
     bronze = bronze_source.with_replays(landed)
-    base = F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")
-    store.merge(0, bronze.where(base), base=True)
+    store.merge(0, bronze.where(is_base), base=True)
     done = store.merged_files()
-    held = done.where(F.col("file_id").isNotNull()).select("file_id", "base").distinct()
-    pending = [(r["file_id"], r["base"]) for r in bronze.select("file_id", F.coalesce(base, F.lit(False)).alias("base"))
-               .distinct().join(held, ["file_id", "base"], "left_anti").orderBy("file_id", "base").collect()]
     number = done.agg(F.max("batch")).first()[0]
-    for kind in (True, False):
-        files = [file for file, is_base in pending if is_base is kind]
-        for start in range(0, len(files), max(1, files_per_batch)):
+    for base in (True, False):
+        held = done.where(F.col("file_id").isNotNull() & (F.col("base") == base)).select("file_id")
+        new = bronze.where(is_base == base).join(held, "file_id", "left_anti")
+        files = new.agg(F.count_distinct("file_id")).first()[0]
+        batches = -(-files // (files_per_batch or files)) if files else 0
+        for part in range(batches):
             number += 1
-            part = F.col("file_id").isin(files[start:start + max(1, files_per_batch)])
-            store.merge(number, bronze.where(part & (F.coalesce(base, F.lit(False)) == kind)), base=kind)
+            store.merge(number, new.where(F.pmod(F.xxhash64("file_id"), F.lit(batches)) == part), base=base)
     return store.silver()
 
 

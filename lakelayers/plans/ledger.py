@@ -66,7 +66,7 @@ class SilverLedger:
         joined = new.select("email", F.struct("row_id", "user", F.lit(batch).cast("bigint").alias("batch")).alias("new")).join(old, "email", "full")
         claims = (joined.withColumns({"claim": F.when(wins, F.col("new")).otherwise(F.col("old")), "before": F.when(wins, F.col("old.user"))})
                   .select("email", "claim.*", "before", F.pmod(F.xxhash64("email"), F.lit(self.buckets)).cast("int").alias("bucket")))
-        written = snapshots.write(claims.repartition("bucket"), self.root, "claims", "buckets", partition_by=["bucket"])
+        written = snapshots.write(claims.repartition("bucket"), self.root, "claims", "buckets", partition_by=["bucket"], rows=0)
         tables = {self._bucket(b): Version(f"{written.folder}/bucket={b}", 0) for b in touched}
 
         changed = (self._claims([*tables.values()]).where(F.col("batch") == batch).select("batch", _row("before").alias("old"), _row("user").alias("new"))

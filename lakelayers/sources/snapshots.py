@@ -11,13 +11,13 @@ readers that began with them, until the owner of the lake removes them.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lakelayers.sources import lake
 
@@ -36,11 +36,14 @@ def name(layer: str, table: str) -> str:
     return f"{layer}/{table}"
 
 
-def write(df: DataFrame, root: str, layer: str, table: str, report: bool = False, partition_by: Iterable[str] = ()) -> Version:
-    """Write a table to a folder of its own, counting rows on the way. Nobody reads it before it is published."""
+def write(df: DataFrame, root: str, layer: str, table: str, report: bool = False, partition_by: Iterable[str] = (),
+          rows: int | None = None) -> Version:
+    """Write a table to a folder of its own, which nobody reads before it is published.
+
+    Rows are counted in what was written, for Parquet from the file footers alone, unless the caller knows their number.
+    """
     folder = f"{name(layer, table)}/{uuid.uuid4().hex[:12]}"
-    path, counted = f"{root.rstrip('/')}/{folder}", Observation()
-    df = df.observe(counted, F.count(F.lit(1)).alias("rows"))
+    path = f"{root.rstrip('/')}/{folder}"
     try:
         if report:
             lake.write_csv(df, path, report=True)
@@ -49,7 +52,8 @@ def write(df: DataFrame, root: str, layer: str, table: str, report: bool = False
     except BaseException:
         lake.remove_own(df.sparkSession, path)
         raise
-    return Version(folder, counted.get["rows"], report)
+    written = Version(folder, rows or 0, report)
+    return written if rows is not None else dataclasses.replace(written, rows=read_version(df.sparkSession, root, written).count())
 
 
 def read_version(spark: SparkSession, root: str, version: Version) -> DataFrame:

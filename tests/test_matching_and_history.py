@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakelayers.plans import history, matching
 from lakelayers.plans import silver as silver_plan
 from lakelayers.sources import bronze as bronze_source
+from lakelayers.sources import snapshots
 
 LANDED = ("row_id long, file_id long, ingested_at timestamp_ntz, name string, email string, phone string, age string, "
           "salary string, address string, signup_date string, status string")
@@ -111,4 +112,4 @@ def test_recalled_files_leave_silver_as_if_never_landed(spark, tmp_path):
     got = history.recall_files(spark.createDataFrame(rows, LANDED), files, str(tmp_path / "repaired"))
     assert {(r["email"], r["change"], r["age"]) for r in got.collect()} == {
         ("gone@x.example", "removed", None), ("changed@x.example", "replaced", 44), ("new@x.example", "added", 30)}
-    assert spark.read.parquet(str(tmp_path / "repaired")).count() == 4
+    assert snapshots.read(spark, str(tmp_path / "repaired"), "silver", "silver_users_repaired").count() == 4
