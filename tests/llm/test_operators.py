@@ -126,13 +126,33 @@ def test_toxicity_separates_held_out_texts(spark):
     assert all(0 <= r["score"] < 0.5 for r in toxicity.score(spark.createDataFrame([(None,), ("",)], "text string"), empty).collect())
 
 
+def test_disguised_words_are_found_and_exceptions_are_whole_words():
+    automaton = toxicity._automaton(toxicity.Lexicon({"trash": 3.0, "ass ": 2.0}, (1.0, 1.0, 0.0)))
+    for text in ["“trash”", "trásh", "tra\u0301sh", "a t.r.a.s.h", "you t r a s h", "tr\u200bash", "¡TRASH!", "ｔｒａｓｈ", "тrаsh", "7r@5h",
+                 "trash candidate", "«ass»", "trashy\u00a0one"]:
+        assert toxicity.measure(automaton, text)[1] > 0, text
+    for text in ["a trash can", "Trash cans.", "assess", "tr ash", "", None, "\u0301", "a b c"]:
+        assert toxicity.measure(automaton, text)[1] == 0, text
+    assert toxicity.fold("Ünï groß がく 한국") == " ünï groß がく 한국 "
+
+
+def test_exceptions_are_learned_from_labels(spark):
+    # Made-up labels: "vilewort" is an insult, but not before "garden".
+    rows = [(i, f"vilewort {'garden' if i % 3 else 'you'} text {i}", int(i % 3 == 0)) for i in range(300)]
+    rows += [(1000 + i, f"kind words {i}", 0) for i in range(600)]
+    lexicon = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert "vilewort garden" in lexicon.exceptions and "vilewort you" not in lexicon.exceptions
+    automaton = toxicity._automaton(lexicon)
+    assert toxicity.measure(automaton, "my vilewort garden")[1] == 0 < toxicity.measure(automaton, "vilewort you")[1]
+
+
 def test_labelled_rows_without_text_are_sampled_like_others(spark, monkeypatch):
     rows = spark.range(4000).selectExpr("id as doc_id", "if(id < 2000, null, concat('vilewort text ', id)) as text", "cast(id % 2 as int) as toxic")
     fitted, fit = [], toxicity._fit
     monkeypatch.setattr(toxicity, "_fit", lambda x, y: fitted.append(len(y)) or fit(x, y))
     monkeypatch.setattr(toxicity, "ENTRIES", 10)
     toxicity.learn(rows, sample_rows=400)
-    assert 60 < fitted[0] < 220      # a third of the sample
+    assert 330 < fitted[0] < 470      # the whole sample
 
 
 def test_archives_round_trip_with_revisits(spark, tmp_path):
