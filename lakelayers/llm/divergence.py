@@ -122,6 +122,7 @@ def run_columns(terms: DataFrame) -> DataFrame:
 
 def _distances(block: pa.Table) -> pa.Table:
     """Summed differences of each two sources over one block of terms."""
+    block = block.sort_by("source")     # so that every block names a pair in the same order, and its parts add up
     sources = block.column("source").to_pylist()
     ends = [np.cumsum(x.values.to_numpy(False)) for x in block.column("lengths")]
     shares = [x.values.to_numpy(False) for x in block.column("shares")]

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +130,10 @@ def test_scores_without_training_texts_and_without_rows(spark):
     got = markov_text.score_texts(frame, F.lit(False)).orderBy("doc_id").collect()
     assert [(r["n_tokens"], r["n_known"], r["train_tokens"], r["base_score"]) for r in got] == [(3, 0, 0, 0.0), (1, 0, 0, 0.0)]
     assert markov_text.score_texts(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_blocks_name_a_pair_of_sources_alike():
+    def block(sources: list[str]) -> pa.Table:
+        return pa.table({"lang": ["en"] * 2, "source": sources, "lengths": [[2], [2]], "shares": [[5], [9]]})
+    found = [divergence._distances(block(order)).to_pylist() for order in (["a", "b"], ["b", "a"])]
+    assert found[0] == found[1] and found[0][0]["value"] == 8
