@@ -5,6 +5,11 @@ shared by many records is one star, never all pairs of its records. Labels
 start as the node's own id and only fall, until they are the smallest node id
 of the component.
 
+Most records are linked through a single key, or none. So every key first stands for
+its smallest node, its anchor, and every record falls to the smallest anchor of its keys.
+Only records with several anchors link components any further, and the search runs
+over these anchors alone.
+
 In each round a node takes the smallest label that its keys offer, hands that
 offer on to the node it was labelled with, and follows its label one step
 further. Label paths so shrink by half or more, and the rounds grow with the
@@ -17,7 +22,7 @@ long, and a lost executor recomputes one round at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelayers.sources import lake
@@ -32,12 +37,34 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def anchored(edges: DataFrame) -> DataFrame:
+    """``node, anchor, first``: the smallest node of each key that a node shares with others, and the smallest of these."""
+    anchors = (edges.groupBy("key").agg(F.min("node").alias("anchor"), F.max("node").alias("_last"))
+               .where(F.col("anchor") < F.col("_last")).drop("_last"))
+    links = edges.join(anchors, "key").select("node", "anchor").distinct()
+    return links.withColumn("first", F.min("anchor").over(Window.partitionBy("node")))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)``, ``edges(node, key)`` to ``(node, label)``: the smallest node of its component."""
     spark = nodes.sparkSession
     work = lake.new_run_dir(spark, "components")
-    edges = _stored(edges.where(F.col("key").isNotNull()).select("node", "key").distinct(), f"{work}/edges")
-    labels = _stored(nodes.select("node").distinct().withColumn("label", F.col("node")), f"{work}/round-0")
+    edges = _stored(edges.where(F.col("key").isNotNull()).select("node", "key"), f"{work}/edges")
+    links = _stored(anchored(edges), f"{work}/links")
+    between = links.where(F.col("anchor") != F.col("first")).select(F.col("anchor").alias("node"), F.col("first").alias("key"))
+    between = _stored(between.union(between.select("key", "key")).distinct(), f"{work}/between")
+    labels = _smallest_labels(between, work)
+
+    firsts = links.where(F.col("anchor") == F.col("first")).select("node", "first")     # a row for each node
+    labelled = (nodes.select("node").distinct().join(firsts, "node", "left")
+                .join(labels.select(F.col("node").alias("first"), "label"), "first", "left"))
+    return _stored(labelled.select("node", F.coalesce("label", "first", "node").alias("label")), f"{work}/labels")
+
+
+def _smallest_labels(edges: DataFrame, work: str) -> DataFrame:
+    """Rounds of falling labels over ``edges(node, key)``, for every node that has an edge."""
+    spark = edges.sparkSession
+    labels = _stored(edges.select("node").distinct().withColumn("label", F.col("node")), f"{work}/round-0")
     before, after, done = None, _checksum(labels), 0
     while after != before:
         step = labels.select(F.col("node").alias("label"), F.col("label").alias("further"))

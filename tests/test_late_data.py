@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from lakelayers.operators.components import connected_components
+from lakelayers.operators.components import anchored, connected_components
 from lakelayers.plans import forecast, incremental, refresh, silver
 from lakelayers.sources import bronze as bronze_source
 
@@ -44,3 +44,12 @@ def test_a_long_chain_is_one_component(spark):
              .select("node", F.explode("k").alias("key")))
     labels = connected_components(spark.range(n).withColumnRenamed("id", "node"), edges)
     assert [tuple(r) for r in labels.groupBy("label").count().collect()] == [(0, n)]
+
+
+def test_only_records_with_several_anchors_are_searched_in_rounds(spark):
+    edges = spark.createDataFrame([(1, "a"), (2, "a"), (3, "a"), (4, "b"), (5, "b"), (6, "c"), (7, "d"), (7, "e"), (8, "e")], "node long, key string")
+    assert anchored(edges).where("anchor != first").isEmpty()
+    linked = edges.union(spark.createDataFrame([(3, "b")], edges.schema))
+    assert [tuple(r) for r in anchored(linked).where("anchor != first").collect()] == [(3, 3, 1)]
+    labels = connected_components(edges.select("node").distinct(), linked)
+    assert {tuple(r) for r in labels.collect()} == {(1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (6, 6), (7, 7), (8, 7)}
