@@ -30,7 +30,7 @@ def link_keys(bronze: DataFrame, placeholders=PLACEHOLDER_EMAILS) -> DataFrame:
 
 
 def clusters(bronze: DataFrame, placeholders=PLACEHOLDER_EMAILS) -> DataFrame:
-    """Per row_id: cluster_id (smallest row_id of its component) and cluster_rows."""
+    """Per row_id: cluster_id (smallest row_id of its component) and cluster_rows. Replays count once."""
     labels = connected_components(bronze.select(F.col("row_id").alias("node")),
                                   link_keys(bronze, placeholders))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_rows"))
@@ -39,7 +39,7 @@ def clusters(bronze: DataFrame, placeholders=PLACEHOLDER_EMAILS) -> DataFrame:
 
 
 def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clusters(bronze_source.bronze_ingest(spark, tables_dir))
+    return clusters(bronze_source.with_replays(bronze_source.landed_rows(spark, tables_dir)))
 
 
 def resolved_per_year(silver_with_source: DataFrame, cluster_ids: DataFrame) -> DataFrame:
@@ -53,6 +53,5 @@ def resolved_per_year(silver_with_source: DataFrame, cluster_ids: DataFrame) ->
 
 
 def identity_resolved_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    landed = bronze_source.landed_rows(spark, tables_dir)
-    kept = silver_plan.clean(bronze_source.with_replays(landed), keep_source=True)
-    return resolved_per_year(kept, clusters(bronze_source.ingest(landed)))
+    bronze = bronze_source.with_replays(bronze_source.landed_rows(spark, tables_dir))
+    return resolved_per_year(silver_plan.clean(bronze, keep_source=True), clusters(bronze))
