@@ -3,7 +3,7 @@
 A row's watermark is the largest ``exported_at`` among rows that arrived
 before it (smaller ``row_id``) minus one hour; rows exported before their
 watermark are late. ``late_rows`` computes this as a distributed prefix
-maximum: rows are cut into equal ``row_id`` ranges, each range gets the maximum of all earlier ranges
+maximum: rows are cut into ``row_id`` ranges of equally many rows, each range gets the maximum of all earlier ranges
 from a table of one row per range, and a window inside the range adds the
 rows before it. No step orders the whole table in one task.
 
@@ -20,35 +20,39 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakelayers.operators.ranges import in_ranges, range_count
 from lakelayers.sources import bronze as bronze_source
 from lakelayers.sources import lake
 from lakelayers.streaming.source import record_stream, run_to_end, table_glob, without_replays
 
 LATENESS = "INTERVAL 1 HOUR"
-ROWS_PER_RANGE = 1_000_000
+ROWS_PER_RANGE = 250_000
 
 
 def prefix_max_before(df: DataFrame, order: str, value: str, out: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """Add ``out``: the maximum of ``value`` over rows with a strictly smaller ``order``, a running whole number."""
-    ranged = df.withColumn("_range", F.floor(F.col(order) / rows_per_range))
+    """Add ``out``: the maximum of ``value`` over rows with a strictly smaller ``order``, a whole number with gaps of any size."""
+    known = df.where(F.col(order).isNotNull())
+    ranges = range_count(known.count(), rows_per_range)
+    ranged = in_ranges(known, order, ranges)
     per_range = ranged.groupBy("_range").agg(F.max(value).alias("_m"))
     earlier = (per_range.withColumn("_before", F.max("_m").over(
         Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).select("_range", "_before"))
     inside = F.max(value).over(Window.partitionBy("_range").orderBy(order)
                                .rangeBetween(Window.unboundedPreceding, -1))
-    return (ranged.join(earlier, "_range")
+    # As many partitions as ranges: sorted ids compress so well that merging partitions by their bytes would fill a task.
+    return (ranged.join(F.broadcast(earlier), "_range").repartition(ranges, "_range")
             .withColumn(out, F.greatest(F.col("_before"), inside))
             .drop("_range", "_before"))
 
 
 def late_rows(bronze: DataFrame) -> DataFrame:
     """Rows exported earlier than their watermark, with the watermark and the lateness in seconds."""
-    # Stored once: the prefix maximum reads its input twice.
-    rows = lake.stored(bronze.select("row_id", "exported_at").dropDuplicates(["row_id"]), "late-rows-input")
-    marked = prefix_max_before(rows, "row_id", "exported_at", "_max_before")
+    # Replays share their row_id, so they move no watermark; only those of late rows need to go.
+    marked = prefix_max_before(bronze.select("row_id", "exported_at"), "row_id", "exported_at", "_max_before")
     wm = F.col("_max_before") - F.expr(LATENESS)
     return (marked.withColumn("watermark", wm)
             .where(F.col("exported_at").isNotNull() & (F.col("exported_at") < F.col("watermark")))
+            .dropDuplicates(["row_id"])
             .select("row_id", "exported_at", "watermark",
                     (F.timestamp_diff("MICROSECOND", "exported_at", "watermark") / 1e6).alias("lateness_seconds")))
 

@@ -105,3 +105,10 @@ def test_prefix_maximum_over_many_ranges_equals_a_running_maximum(spark):
     df = spark.createDataFrame([(i * 3, v) for i, v in enumerate(values)], "row_id long, v long").repartition(5)
     got = {r["row_id"] // 3: r["m"] for r in prefix_max_before(df, "row_id", "v", "m", rows_per_range=20).collect()}
     assert got == {i: max((v for v in values[:i] if v is not None), default=None) for i in range(300)}
+
+
+def test_ranges_hold_many_rows_however_far_apart_their_ids_are(spark):
+    from lakelayers.operators.ranges import in_ranges, range_count
+    sparse = spark.range(1000).select((F.col("id") * 12_345_678_901).alias("row_id"))
+    got = in_ranges(sparse, "row_id", range_count(1000, 100)).groupBy("_range").agg(F.min("row_id").alias("a"), F.max("row_id").alias("z")).orderBy("_range").collect()
+    assert 5 <= len(got) <= 10 and all(x["z"] < y["a"] for x, y in zip(got, got[1:], strict=False))
