@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lakelayers.operators.ranges import in_ranges, range_count
 from lakelayers.sources import bronze as bronze_source
 from lakelayers.sources import lake
-from lakelayers.streaming.source import record_stream, run_to_end, table_glob, without_replays
+from lakelayers.streaming.source import record_stream, run_to_end, table_glob
 
 LATENESS = "INTERVAL 1 HOUR"
 ROWS_PER_RANGE = 250_000
@@ -136,7 +136,7 @@ class ExportWindows:
         return self.spark.read.schema(schema).parquet(path)
 
     def __call__(self, batch_df: DataFrame, epoch: int) -> None:
-        batch_df = batch_df.persist()
+        batch_df = batch_df.select("row_id", "exported_at").persist()
         try:
             self._process(batch_df, epoch)
         finally:
@@ -145,8 +145,7 @@ class ExportWindows:
     def _process(self, batch_df: DataFrame, epoch: int) -> None:
         seen = self._read("state", "max_exported timestamp_ntz, batch bigint")
         prior = seen.where(F.col("batch") < epoch).agg(F.max("max_exported")).first()[0]
-        rows = batch_df.select("row_id", "exported_at")
-        marked = prefix_max_before(rows, "row_id", "exported_at", "_max_before")
+        marked = prefix_max_before(batch_df, "row_id", "exported_at", "_max_before")
         best = F.greatest(F.col("_max_before"), _zoneless(prior)) if prior else F.col("_max_before")
         kept = marked.where(F.col("exported_at").isNotNull()
                             & ~F.coalesce(F.col("exported_at") < best - F.expr(LATENESS), F.lit(False)))
@@ -180,7 +179,7 @@ def stream_event_time_windows(spark: SparkSession, tables_dir: str) -> DataFrame
     schema = bronze_source.landed_rows(spark, tables_dir).schema
     handler = ExportWindows(spark, root)
     stream = record_stream(spark, table_glob(tables_dir, "user_records"), schema)
-    query = run_to_end(without_replays(stream).writeStream.foreachBatch(handler)
+    query = run_to_end(stream.select("row_id", "exported_at").dropDuplicates(["row_id"]).writeStream.foreachBatch(handler)
                        .option("checkpointLocation", f"{root}/_checkpoint"))
     last = query.lastProgress["batchId"] if query.lastProgress else 0
     return handler.finish(last)
