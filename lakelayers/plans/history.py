@@ -6,48 +6,63 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakelayers.functions.dates import iso_text
+from lakelayers.operators.ranges import in_ranges, range_count
 from lakelayers.plans import silver as silver_plan
 from lakelayers.plans.incremental import CUTOFF
 from lakelayers.sources import bronze as bronze_source
 from lakelayers.sources import lake, snapshots
 
-BUCKET_ROWS = 1_000_000     # row_ids that one task puts in order for an email, however many rows the email has
+BUCKET_ROWS = 100_000       # rows that one task puts in order for an email, however many rows the email has
 VERSIONED = ("name", "phone", "age", "salary", "address", "signup_date", "status")
 REASONS = ("null_name", "duplicate_email", "bad_email", "bad_age", "bad_signup_date")
 
 
+def _runs(rows: DataFrame) -> DataFrame:
+    """Runs of equal details in each ``email, _range``, by ``row_id``; ``head`` and ``tail`` mark the first and the last."""
+    inside = Window.partitionBy("email", "_range").orderBy("row_id")
+    once = rows.withColumn("replay", F.col("row_id").eqNullSafe(F.lag("row_id").over(inside))).where("not replay").drop("replay")
+    starts = F.col("head") | ~F.col("details").eqNullSafe(F.col("previous"))
+    edges = (once.withColumns({"place": F.row_number().over(inside), "previous": F.lag("details").over(inside),
+                               "end": F.lead("row_id").over(inside).isNull()})
+             .withColumn("head", F.col("place") == 1).withColumn("starts", starts).where("starts or end"))
+    following = F.lead(F.struct("starts", "place", "ingested_at")).over(inside)
+    length = F.col("next.place") - F.col("place") + F.when(F.col("next.starts"), 0).otherwise(1)    # else the next is the run's own last row
+    return edges.withColumn("next", following).where("starts").select(
+        "email", "_range", "row_id", "details", F.coalesce(length, F.lit(1)).cast("long").alias("rows"), F.col("ingested_at").alias("valid_from"),
+        F.when(F.col("next.starts"), F.col("next.ingested_at")).alias("valid_to"), "head",
+        (~F.coalesce("next.starts", F.lit(False))).alias("tail"))
+
+
+def _joined(runs: DataFrame) -> DataFrame:
+    """Runs that go on from one range to the next become one; each email has two rows a range here at most."""
+    across = Window.partitionBy("email").orderBy("row_id")
+    goes_on = F.col("head") & F.col("details").eqNullSafe(F.lag("details").over(across))
+    return (runs.withColumns({"starts": (~goes_on).cast("int"), "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(across))})
+            .withColumn("version", F.sum("starts").over(across)).groupBy("email", "version")
+            .agg(F.min_by("details", "row_id").alias("details"), F.sum("rows").alias("rows"), F.min_by("valid_from", "row_id").alias("valid_from"),
+                 F.max_by("valid_to", "row_id").alias("valid_to"), F.min("row_id").alias("row_id")))
+
+
 def versions(bronze: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """One row for each run of equal details of an email, in ``row_id`` order, over the rows that silver's rules admit.
 
-    An email's rows are put in order in buckets of ``row_id``; a small row for each bucket carries the last values
-    on to the next one. So an email that a large part of all rows share is not one task's work.
+    The rows of an email are put in order together, which moves them once. Only an email with more than ``bucket_rows``
+    rows is put in order in ranges of ``row_id``, whose first and last runs are then joined. So an email that a
+    large part of all rows share is not one task's work.
     """
     rows = (silver_plan.normalise(silver_plan.named_rows(bronze, on_null_email="drop"))
             .where(silver_plan.reject_reason().isNull()).withColumn("signup_date", iso_text(F.col("_date")))
-            .select("row_id", "email", "ingested_at", F.struct(*VERSIONED).alias("details"))
-            .withColumn("bucket", F.floor(F.col("row_id") / bucket_rows)).dropDuplicates(["email", "bucket", "row_id"]))
-    rows = lake.stored(rows, "admitted")
-    keys = ["email", "bucket"]
-    inside = Window.partitionBy(*keys).orderBy("row_id")
-    across = Window.partitionBy("email").orderBy("bucket")
-
-    counted = rows.groupBy(*keys).agg(F.max_by("details", "row_id").alias("last"), F.count("*").alias("n"))
-    carried = counted.select(
-        *keys, F.lag("last").over(across).alias("before"), F.sum("n").over(Window.partitionBy("email")).alias("total"),
-        F.coalesce(F.sum("n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"))
-    changes = (rows.join(carried, keys)
-               .withColumns({"previous": F.coalesce(F.lag("details").over(inside), "before"),
-                             "start": F.struct("ingested_at", (F.col("offset") + F.row_number().over(inside)).alias("place"))})
-               .where(~F.col("details").eqNullSafe(F.col("previous"))).select(*keys, "row_id", "details", "total", "start"))
-    changes = lake.stored(changes, "changes")
-
-    following = (changes.groupBy(*keys).agg(F.min_by("start", "row_id").alias("first"))
-                 .select(*keys, F.lead("first").over(across).alias("after")))
-    ended = changes.join(following, keys).withColumn("next", F.coalesce(F.lead("start").over(inside), "after"))
-    return ended.select(
-        F.col("row_id").alias("first_row_id"), "details.name", "email", *[f"details.{c}" for c in VERSIONED[1:]],
-        (F.coalesce("next.place", F.col("total") + 1) - F.col("start.place")).alias("rows"),
-        F.col("start.ingested_at").alias("valid_from"), F.col("next.ingested_at").alias("valid_to"))
+            .select("row_id", "email", "ingested_at", F.struct(*VERSIONED).alias("details")))
+    frequent = lake.stored(bronze.where("email is not null").groupBy("email").agg(F.count("*").alias("n")).where(F.col("n") > bucket_rows), "frequent")
+    known = F.broadcast(frequent.select("email"))       # a row for each bucket_rows rows at most
+    found = _runs(rows.join(known, "email", "left_anti").withColumn("_range", F.lit(0)))
+    shared = frequent.agg(F.sum("n")).first()[0]
+    if shared:
+        ranged = in_ranges(rows.join(known, "email", "left_semi"), "row_id", range_count(shared, bucket_rows))
+        runs = lake.stored(_runs(ranged), "runs")
+        found = found.unionByName(runs.where("not head and not tail")).unionByName(_joined(runs.where("head or tail")).drop("version"), allowMissingColumns=True)
+    return found.select(F.col("row_id").alias("first_row_id"), "details.name", "email", *[f"details.{c}" for c in VERSIONED[1:]],
+                        "rows", "valid_from", "valid_to")
 
 
 def user_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,3 +113,9 @@ def test_recalled_files_leave_silver_as_if_never_landed(spark, tmp_path):
     assert {(r["email"], r["change"], r["age"]) for r in got.collect()} == {
         ("gone@x.example", "removed", None), ("changed@x.example", "replaced", 44), ("new@x.example", "added", 30)}
     assert snapshots.read(spark, str(tmp_path / "repaired"), "silver", "silver_users_repaired").count() == 4
+
+
+def test_versions_move_the_rows_of_a_user_once(spark):
+    rows = [landed_row(i * 5_000_000, f"u{i % 7}@x.example", age=str(20 + i % 3)) for i in range(40)]
+    plan = history.versions(spark.createDataFrame(rows, LANDED))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 1
