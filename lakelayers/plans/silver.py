@@ -23,6 +23,8 @@ third of all rows does not become one huge task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,9 +83,9 @@ def reject_reason() -> F.Column:
     )
 
 
-def first_rows(bronze: DataFrame, dayfirst: bool = False, on_null_email: str = "fail") -> DataFrame:
-    """The row that claims each email, normalised, with its rejection reason (null if kept)."""
-    first = keep_first(named_rows(bronze, on_null_email), "email", [F.col("row_id")])
+def first_rows(bronze: DataFrame, dayfirst: bool = False, on_null_email: str = "fail", within: Sequence[str] = ()) -> DataFrame:
+    """The row that claims each email, normalised, with its rejection reason (null if kept); one for each value of ``within``."""
+    first = keep_first(named_rows(bronze, on_null_email), ["email", *within], [F.col("row_id")])
     return normalise(first, dayfirst).withColumn("_reason", reject_reason())
 
 

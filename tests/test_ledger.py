@@ -64,3 +64,18 @@ def test_a_bad_salary_stops_the_batch_and_changes_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="salary"):
         kept.merge(1, spark.createDataFrame([(-1, "Ana", "new@example.com", None, "30", "12k", None, "2021-01-02", "active")], BRONZE))
     assert snapshots.current(spark, str(tmp_path)) == before
+
+
+def test_many_files_are_one_load_that_keeps_silver_after_each(spark, tmp_path):
+    rows = made_up_rows(8, 240)
+    landed = (spark.createDataFrame(rows, BRONZE).withColumns({
+        "row_id": F.col("row_id") * 1_000_003, "file_id": F.floor(F.col("row_id") / 30).cast("string"),
+        "ingested_at": F.when(F.col("row_id") >= 180, F.lit("2025-11-01")).otherwise(F.lit("2025-08-01")).cast("timestamp_ntz")}))
+    kept = ledger.backfill(spark, landed, str(tmp_path))
+    assert len([p for p in (tmp_path / snapshots.SNAPSHOTS).iterdir() if p.suffix == ".json" and p.name[0] != "."]) == 2
+    for batch in (0, 2, 6):
+        want = silver.clean(landed.where(F.col("row_id") >= (180 - 30 * batch) * 1_000_003)).select(*silver.SILVER_COLUMNS)
+        assert same(kept.silver(after=batch), want)
+        assert same(kept.status_summary(after=batch), gold.status_summary(want))
+        assert same(kept.time_analytics(after=batch), gold.time_analytics(gold.active_users(want)))
+    assert same(kept.silver(), want) and same(kept.status_summary(), gold.status_summary(want))
