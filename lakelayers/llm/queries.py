@@ -88,11 +88,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed(docs: DataFrame) -> DataFrame:
     """The mix itself: each document in as many rows as it is taken, with all its columns."""
-    drawn = docs.select(F.struct(*docs.columns).alias("_doc"), "text", "source", mixing.document_draw(MIX_SEED).alias("draw"))
+    others = [c for c in docs.columns if c != "text"]
+    drawn = docs.select(F.struct(*others).alias("_doc"), "text", "source", mixing.document_draw(MIX_SEED).alias("draw"))
     sized = lake.stored(with_word_counts(drawn.select("text", "source", "draw"), drop=("text",)), "sized")
     plan = mixing.plan_copies(sized, rotating_weight(), MIX_EPOCHS)
-    copied = mixing.with_copies(with_word_counts(drawn, drop=("text",)), plan).where("copies > 0")
-    return copied.select("_doc", F.explode(F.sequence(F.lit(1), "copies"))).select("_doc.*")
+    copied = mixing.with_copies(with_word_counts(drawn), plan).where("copies > 0")
+    return (copied.select("_doc", "text", F.explode(F.sequence(F.lit(1), "copies")))
+            .select(*[F.col(c if c == "text" else f"_doc.`{c}`") for c in docs.columns]))
 
 
 def duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
